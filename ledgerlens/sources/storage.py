@@ -6,14 +6,16 @@ records the result and cuts the lineage, so a lost executor recomputes from
 the saved files rather than from the raw feed.
 
 Saved tables live under the shared folder that the cluster names in
-``spark.checkpoint.dir``; this module only reads that setting and never sets
-it.  A target is either a path (it contains ``/``) or a catalog table name.
+``spark.checkpoint.dir``.  On a cluster the setting must be present; only a
+local session without it gets a fresh folder of its own.  A target is either
+a path (it contains ``/``) or a catalog table name.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +32,13 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             folder = None
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder that every executor can reach"
+            )
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(folder)
+        spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
 
 

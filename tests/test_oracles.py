@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.jobs import dropoff
+from ledgerlens.jobs import dropoff, history, monitoring, reconcile
 from tests.oracle import assert_same_rows, duck
 
 CASES = {
@@ -28,6 +28,34 @@ CASES = {
 }
 
 
+
+CASES.update(
+    {
+        "card_customer_history": (history.card_customer_history, history.CARD_CUSTOMER_HISTORY_SQL),
+        "bank_customer_history": (history.bank_customer_history, history.BANK_CUSTOMER_HISTORY_SQL),
+        "bank_pattern_history": (history.bank_pattern_history, history.BANK_PATTERN_HISTORY_SQL),
+        "top_customers": (history.top_customers, history.TOP_CUSTOMERS_SQL),
+        "corporate_daily": (reconcile.corporate_daily, reconcile.CORPORATE_DAILY_SQL),
+        "brand_daily": (reconcile.brand_daily, reconcile.BRAND_DAILY_SQL),
+        "first_party_daily_reconciliation": (
+            reconcile.first_party_daily_reconciliation,
+            reconcile.FIRST_PARTY_DAILY_RECONCILIATION_SQL,
+        ),
+        "reconcile_daily_collapsed": (reconcile.reconcile_daily_collapsed, reconcile.RECONCILE_DAILY_COLLAPSED_SQL),
+        "corporate_channel_totals": (reconcile.corporate_channel_totals, reconcile.CORPORATE_CHANNEL_TOTALS_SQL),
+        "brand_channel_totals": (reconcile.brand_channel_totals, reconcile.BRAND_CHANNEL_TOTALS_SQL),
+        "channel_reconciliation": (reconcile.channel_reconciliation, reconcile.CHANNEL_RECONCILIATION_SQL),
+        "tagged_total_gap": (reconcile.tagged_total_gap, reconcile.TAGGED_TOTAL_GAP_SQL),
+        "brand_tag_prefixes": (reconcile.brand_tag_prefixes, reconcile.BRAND_TAG_PREFIXES_SQL),
+        "merchant_daily_totals": (monitoring.merchant_daily_totals, monitoring.MERCHANT_DAILY_TOTALS_SQL),
+        "merchant_weekly_metrics": (monitoring.merchant_weekly_metrics, monitoring.MERCHANT_WEEKLY_METRICS_SQL),
+        "panel_weekly_users": (monitoring.panel_weekly_users, monitoring.PANEL_WEEKLY_USERS_SQL),
+        "week_labels": (monitoring.week_labels, monitoring.WEEK_LABELS_SQL),
+        "late_row_audit": (monitoring.late_row_audit, monitoring.LATE_ROW_AUDIT_SQL),
+        "duplicate_load_audit": (monitoring.duplicate_load_audit, monitoring.DUPLICATE_LOAD_AUDIT_SQL),
+    }
+)
+
 @pytest.fixture(scope="module")
 def con(sf001):
     return duck(sf001)
