@@ -64,13 +64,15 @@ def dtu_metrics(
     prefix: str | None = None,
     amount_col: str = "amount",
     user_col: str = "user_id",
+    tpu_needs_dollars: bool = True,
 ) -> DataFrame:
     """Dollars, transactions, users and their three ratios per group.
 
     ``Dollars`` is the sum of non-null amounts (null if none), ``Transactions``
     the row count, ``Users`` the distinct user count; ``DPT``, ``DPU`` and
-    ``TPU`` are doubles computed within the group and null on a zero divisor
-    or null dollars.  With ``ranked`` the rows are sorted by transactions,
+    ``TPU`` are doubles computed within the group and null on a zero divisor.
+    ``DPT`` and ``DPU`` are null with null dollars, and so is ``TPU`` unless
+    ``tpu_needs_dollars`` is off.  With ``ranked`` the rows are sorted by transactions,
     largest first, then by the keys.  With ``prefix`` every metric column is
     named ``<prefix>_<metric>``.
 
@@ -86,8 +88,10 @@ def dtu_metrics(
     out = (
         grouped.withColumn("DPT", safe_ratio("Dollars", "Transactions"))
         .withColumn("DPU", safe_ratio("Dollars", "Users"))
-        .withColumn("TPU", F.when(F.col("Dollars").isNotNull(), safe_ratio("Transactions", "Users")))
+        .withColumn("TPU", safe_ratio("Transactions", "Users"))
     )
+    if tpu_needs_dollars:
+        out = out.withColumn("TPU", F.when(F.col("Dollars").isNotNull(), F.col("TPU")))
     names = out.columns[: len(keys)]
     if ranked:
         out = out.orderBy(F.desc("Transactions"), *[F.asc_nulls_first(n) for n in names])

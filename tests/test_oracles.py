@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.jobs import dropoff, history, monitoring, reconcile
+from ledgerlens.jobs import dropoff, history, monitoring, reconcile, rules
 from tests.oracle import assert_same_rows, duck
 
 CASES = {
@@ -56,6 +56,31 @@ CASES.update(
     }
 )
 
+CASES.update(
+    {
+        "wide_capture": (rules.wide_capture, rules.WIDE_CAPTURE_SQL),
+        "clean_transactions": (rules.clean_transactions, rules.CLEAN_TRANSACTIONS_SQL),
+        "captured_old": (rules.captured_old, rules.CAPTURED_OLD_SQL),
+        "captured_new": (rules.captured_new, rules.CAPTURED_NEW_SQL),
+        "possible_matches": (rules.possible_matches, rules.POSSIBLE_MATCHES_SQL),
+        "rule_additions": (rules.rule_additions, rules.RULE_ADDITIONS_SQL),
+        "rule_removals": (rules.rule_removals, rules.RULE_REMOVALS_SQL),
+        "suggested_description_pivot": (rules.suggested_description_pivot, rules.SUGGESTED_DESCRIPTION_PIVOT_SQL),
+        "possible_description_pivot": (rules.possible_description_pivot, rules.POSSIBLE_DESCRIPTION_PIVOT_SQL),
+        "suggested_description_metrics": (rules.suggested_description_metrics, rules.SUGGESTED_DESCRIPTION_METRICS_SQL),
+        "possible_description_metrics": (rules.possible_description_metrics, rules.POSSIBLE_DESCRIPTION_METRICS_SQL),
+        "addition_description_metrics": (rules.addition_description_metrics, rules.ADDITION_DESCRIPTION_METRICS_SQL),
+        "removal_description_metrics": (rules.removal_description_metrics, rules.REMOVAL_DESCRIPTION_METRICS_SQL),
+        "weekly_metrics_long": (rules.weekly_metrics_long, rules.WEEKLY_METRICS_LONG_SQL),
+        "compare_metrics": (rules.compare_metrics, rules.COMPARE_METRICS_SQL),
+        "compare_metrics_wide": (rules.compare_metrics_wide, rules.COMPARE_METRICS_WIDE_SQL),
+        "metrics_pivot_round_trip": (rules.metrics_pivot_round_trip, rules.METRICS_PIVOT_ROUND_TRIP_SQL),
+        "rule_trend": (rules.rule_trend, rules.RULE_TREND_SQL),
+        "monthly_debit_series": (rules.monthly_debit_series, rules.MONTHLY_DEBIT_SERIES_SQL),
+        "rule_tag_agreement": (rules.rule_tag_agreement, rules.RULE_TAG_AGREEMENT_SQL),
+    }
+)
+
 @pytest.fixture(scope="module")
 def con(sf001):
     return duck(sf001)
