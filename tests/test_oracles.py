@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.jobs import dropoff, history, monitoring, reconcile, rules
+from ledgerlens.jobs import dropoff, history, ingest, monitoring, reconcile, rules, streams
 from tests.oracle import assert_same_rows, duck
 
 CASES = {
@@ -81,6 +81,16 @@ CASES.update(
     }
 )
 
+CASES.update(
+    {
+        "load_card_txns": (ingest.load_card_txns, ingest.LOAD_CARD_TXNS_SQL),
+        "merge_card_txns_batches": (ingest.merge_card_txns_batches, ingest.MERGE_CARD_TXNS_BATCHES_SQL),
+        "stream_card_ingest": (streams.stream_card_ingest, streams.STREAM_CARD_INGEST_SQL),
+        "stream_merchant_daily_totals": (streams.stream_merchant_daily_totals, streams.STREAM_MERCHANT_DAILY_TOTALS_SQL),
+        "stream_rule_trend": (streams.stream_rule_trend, streams.STREAM_RULE_TREND_SQL),
+    }
+)
+
 @pytest.fixture(scope="module")
 def con(sf001):
     return duck(sf001)
