@@ -10,11 +10,9 @@ from ledgerlens.sources.tables import read_table
 
 def suggest_merchant_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggested merchant per untagged card row, learned from the tagged rows' descriptions."""
-    suggestions, _ = plan.suggest_merchant_tags(read_table(spark, tables_dir, "card_txns"))
-    return suggestions
+    return plan.suggest_merchant_tags(read_table(spark, tables_dir, "card_txns"))
 
 
 def suggestion_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and coverage of the suggestions on held-out tagged rows."""
-    _, holdout = plan.suggest_merchant_tags(read_table(spark, tables_dir, "card_txns"))
-    return plan.suggestion_quality(holdout)
+    return plan.suggestion_quality(plan.holdout_suggestions(read_table(spark, tables_dir, "card_txns")))

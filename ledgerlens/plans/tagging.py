@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import merchant_key
+from ledgerlens.operators.partitioning import spread
+from ledgerlens.sources.storage import cut_lineage
 
 
 def description_tokens(text: str | Column = "description", amount: str | Column = "amount") -> Column:
@@ -52,17 +54,20 @@ def train(labelled: DataFrame, label_col: str = "label", broadcast_limit: int =
     Returns ``(evidence, labels)``: evidence holds ``(token, label, excess)``
     with ``excess = log(count + 1)``; labels holds ``(label, prior, per_token)``
     with ``prior = log(rows)`` and ``per_token = -log(tokens + vocabulary)``.
+    The counts are checkpointed once, so the size checks and the vocabulary
+    count read the small saved model instead of re-running training.
     """
     pairs = labelled.select(F.col(label_col).alias("label"), F.explode("tokens").alias("token"))
-    counts = pairs.groupBy("token", "label").agg(F.count(F.lit(1)).alias("n"))
+    counts = cut_lineage(pairs.groupBy("token", "label").agg(F.count(F.lit(1)).alias("n")))
     vocabulary = counts.select("token").distinct().count()
-    per_label = labelled.groupBy(F.col(label_col).alias("label")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.size("tokens")).alias("token_total")
-    )
-    labels = per_label.select(
-        "label",
-        F.log(F.col("rows").cast("double")).alias("prior"),
-        (-F.log(F.col("token_total").cast("double") + F.lit(float(vocabulary)))).alias("per_token"),
+    per_label = counts.groupBy("label").agg(F.sum("n").alias("token_total"))
+    rows = labelled.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("rows"))
+    labels = cut_lineage(
+        rows.join(per_label, "label").select(
+            "label",
+            F.log(F.col("rows").cast("double")).alias("prior"),
+            (-F.log(F.col("token_total").cast("double") + F.lit(float(vocabulary)))).alias("per_token"),
+        )
     )
     evidence = counts.select("token", "label", F.log1p(F.col("n").cast("double")).alias("excess"))
     return _bounded(evidence, broadcast_limit), _bounded(labels, broadcast_limit)
@@ -82,27 +87,45 @@ def suggest(keys: DataFrame, evidence: DataFrame, labels: DataFrame) -> DataFram
     return best.select("key", F.col("_best.label").alias("suggested_merchant"))
 
 
-def suggest_merchant_tags(card: DataFrame, broadcast_limit: int = 5_000_000) -> tuple[DataFrame, DataFrame]:
-    """Suggestions for untagged rows, and for held-out tagged rows to measure them by.
+def _rows(card: DataFrame) -> DataFrame:
+    narrow = spread(card.select("txn_id", "description", "amount", "primary_merchant"))
+    return narrow.withColumn("tokens", description_tokens()).withColumn(
+        "key", F.xxhash64("description", F.element_at("tokens", -1))
+    )
+
+
+def fit(card: DataFrame, broadcast_limit: int = 5_000_000) -> tuple[DataFrame, DataFrame]:
+    """Train on tagged rows that are not held out; labels are trimmed, upper-cased tags."""
+    tagged = _rows(card).filter(F.col("primary_merchant").isNotNull())
+    training = tagged.filter(~held_out()).withColumn("label", merchant_key("primary_merchant"))
+    return train(training, broadcast_limit=broadcast_limit)
 
-    Returns ``(suggestions, holdout)``.  ``suggestions`` has one row per
-    untagged card row, repeats kept: ``txn_id``, ``description`` and
-    ``suggested_merchant`` (null when no label shares a token).  ``holdout``
-    has the held-out tagged rows with ``label`` and ``suggested_merchant``.
+
+def apply_model(rows: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """``rows`` (from ``_rows``) with ``suggested_merchant``; equal keys are scored once."""
+    best = suggest(rows.select("key", "tokens").dropDuplicates(["key"]), *model)
+    return rows.join(best, "key", "left")
+
+
+def suggest_merchant_tags(card: DataFrame, broadcast_limit: int = 5_000_000) -> DataFrame:
+    """One row per untagged card row (repeats kept): ``txn_id``, ``description``, ``suggested_merchant``.
+
+    The suggestion is null when no label shares a token with the row.
     """
-    rows = card.withColumn("tokens", description_tokens()).withColumn(
-        "key", F.xxhash64("description", F.element_at("tokens", -1))
+    model = fit(card, broadcast_limit)
+    untagged = _rows(card).filter(F.col("primary_merchant").isNull())
+    return apply_model(untagged, model).select("txn_id", "description", "suggested_merchant")
+
+
+def holdout_suggestions(card: DataFrame, broadcast_limit: int = 5_000_000) -> DataFrame:
+    """Held-out tagged rows with their ``label`` and the model's ``suggested_merchant``."""
+    model = fit(card, broadcast_limit)
+    holdout = (
+        _rows(card)
+        .filter(F.col("primary_merchant").isNotNull() & held_out())
+        .withColumn("label", merchant_key("primary_merchant"))
     )
-    tagged = rows.filter(F.col("primary_merchant").isNotNull()).withColumn("label", merchant_key("primary_merchant"))
-    training = tagged.filter(~held_out())
-    evidence, labels = train(training, broadcast_limit=broadcast_limit)
-    untagged = rows.filter(F.col("primary_merchant").isNull())
-    holdout = tagged.filter(held_out())
-    targets = untagged.select("key", "tokens").unionByName(holdout.select("key", "tokens")).dropDuplicates(["key"])
-    best = suggest(targets, evidence, labels)
-    suggestions = untagged.join(best, "key", "left").select("txn_id", "description", "suggested_merchant")
-    scored_holdout = holdout.join(best, "key", "left").select("txn_id", "label", "suggested_merchant")
-    return suggestions, scored_holdout
+    return apply_model(holdout, model).select("txn_id", "label", "suggested_merchant")
 
 
 def suggestion_quality(holdout: DataFrame) -> DataFrame:

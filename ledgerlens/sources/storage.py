@@ -114,6 +114,20 @@ def materialize_or_reuse(
     return read_saved(spark, target, fmt)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Save ``df`` to the shared checkpoint folder and continue from the saved copy.
+
+    Later actions read the saved files instead of recomputing the plan, and
+    a lost executor's partitions are re-read rather than recomputed.
+    """
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def has_rows(df: DataFrame) -> bool:
     """Emptiness probe: runs a job that stops at the first row."""
     return not df.isEmpty()
