@@ -140,14 +140,18 @@ def posting_day(col: str = "posted_at") -> Column:
     return utc_date(col)
 
 
-def write_quarantine(bad: DataFrame, path: str) -> None:
-    """Replace the quarantined rows of the posting days present in ``bad``.
+def write_quarantine(bad: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Replace the quarantined rows of the batch ``bad`` came from.
 
-    Partitioned by posting day with dynamic overwrite, so redoing a batch
-    after a stop replaces its rows instead of adding them twice.
+    Partitioned by posting day (or by micro-batch id, for streams) with
+    dynamic overwrite, so redoing a batch after a stop replaces its rows
+    instead of adding them twice.
     """
-    rows = bad if "_day" in bad.columns else bad.withColumn("_day", posting_day())
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(path)
+    if batch_id is not None:
+        rows, key = bad.drop("_day").withColumn("_batch", F.lit(batch_id)), "_batch"
+    else:
+        rows, key = (bad if "_day" in bad.columns else bad.withColumn("_day", posting_day())), "_day"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
 
 
 def merge_card_batches(

@@ -49,7 +49,7 @@ def upsert_clean(batch: DataFrame, batch_id: int, folder: str) -> None:
     if last is not None and last["seq"] >= batch_id + 1:
         return
     good, bad = split_valid(batch)
-    write_quarantine(bad, f"{folder}/quarantine")
+    write_quarantine(bad, f"{folder}/quarantine", batch_id)
     target = read_saved(batch.sparkSession, last["snapshot"]) if last else None
     path = log.snapshot_path()
     merge_versions(target, good).write.mode("errorifexists").parquet(path)
@@ -100,7 +100,7 @@ def upsert_totals(batch: DataFrame, batch_id: int, folder: str) -> None:
     if last is not None and last["seq"] >= batch_id + 1:
         return
     good, bad = split_valid(batch)
-    write_quarantine(bad, f"{folder}/quarantine")
+    write_quarantine(bad, f"{folder}/quarantine", batch_id)
     before = read_saved(spark, last["snapshot"]) if last else None
     merged_path = log.snapshot_path()
     merge_versions(before, good).write.mode("errorifexists").parquet(merged_path)
