@@ -165,13 +165,9 @@ def removal_description_metrics(
     return _description_metrics(spark, tables_dir, "removals", wide_id, old_id, new_id)
 
 
-def _long_sides(spark, tables_dir, wide_id, old_id, new_id) -> tuple[DataFrame, DataFrame]:
+def _measures(spark, tables_dir, wide_id, old_id, new_id) -> DataFrame:
     wide = _capture(spark, tables_dir, wide_id, START)
-    old, new = _rule(spark, tables_dir, old_id), _rule(spark, tables_dir, new_id)
-    return (
-        plan.weekly_metrics_long(plan.captured_old(wide, old), "Old"),
-        plan.weekly_metrics_long(plan.captured_new(wide, new), "New"),
-    )
+    return plan.side_measures(wide, _rule(spark, tables_dir, old_id), _rule(spark, tables_dir, new_id))
 
 
 def weekly_metrics_long(
@@ -186,7 +182,7 @@ def compare_metrics(
     spark: SparkSession, tables_dir: str, wide_id: int = WIDE_RULE_ID, old_id: int = CURRENT_RULE_ID, new_id: int = SUGGESTED_RULE_ID
 ) -> DataFrame:
     """Weekly metrics under the current and suggested rule side by side, with the relative change."""
-    return plan.compare_metrics(*_long_sides(spark, tables_dir, wide_id, old_id, new_id))
+    return plan.compare_side_measures(_measures(spark, tables_dir, wide_id, old_id, new_id))
 
 
 def compare_metrics_wide(
@@ -198,7 +194,7 @@ def compare_metrics_wide(
     since: dt.date = START,
 ) -> DataFrame:
     """One row per week with both rules' six metrics summed over types and panels."""
-    return plan.compare_metrics_wide(*_long_sides(spark, tables_dir, wide_id, old_id, new_id), since)
+    return plan.compare_side_measures_wide(_measures(spark, tables_dir, wide_id, old_id, new_id), since)
 
 
 def metrics_pivot_round_trip(

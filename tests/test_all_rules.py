@@ -70,3 +70,26 @@ def test_all_merchant_comparison_contains_single_comparison(spark, sf0001):
     for x, y in zip(a, b):
         assert x[:4] == y[:4]
         assert x[4:] == pytest.approx(y[4:])
+
+
+def test_fused_comparison_equals_joined_long_tables(spark, sf0001):
+    tag_rules = read_table(spark, sf0001, "tag_rules")
+    wide_rule, old, new = (plan.rule_by_id(tag_rules, i).predicate for i in (5007, 5014, 5028))
+    wide = plan.wide_capture(read_table(spark, sf0001, "card_txns"), wide_rule, "2018-01-01")
+    old_long = plan.weekly_metrics_long(plan.captured_old(wide, old), "Old")
+    new_long = plan.weekly_metrics_long(plan.captured_new(wide, new), "New")
+    measures = plan.side_measures(wide, old, new)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    for fused, joined in (
+        (plan.compare_side_measures(measures), plan.compare_metrics(old_long, new_long)),
+        (plan.compare_side_measures_wide(measures, "2018-01-01"), plan.compare_metrics_wide(old_long, new_long, "2018-01-01")),
+    ):
+        a, b = rows(fused), rows(joined)
+        assert len(a) == len(b) and a
+        for x, y in zip(a, b):
+            assert [v is None for v in x] == [v is None for v in y]
+            assert [v for v in x if not isinstance(v, float)] == [v for v in y if not isinstance(v, float)]
+            assert [v for v in x if isinstance(v, float)] == pytest.approx([v for v in y if isinstance(v, float)])
