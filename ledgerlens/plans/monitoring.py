@@ -85,19 +85,22 @@ def late_row_audit(card: DataFrame, late_days: int = 30) -> DataFrame:
 def duplicate_load_audit(card: DataFrame, columns: list[str] = CARD_COLUMNS) -> DataFrame:
     """Transactions loaded more than once: rows, distinct versions, posting span, amounts.
 
-    Rows are first collapsed to distinct versions with their multiplicity
-    (nulls compare equal), then grouped per ``txn_id``; each id holds only
-    its few versions, so the amount array is small.
+    Repeated ids are found first by shuffling only ``txn_id`` (with
+    map-side counting); only the rows of those ids, a small share of the
+    feed, are then shuffled whole.  Their rows are collapsed to distinct
+    versions with multiplicity (nulls compare equal) and grouped per id;
+    each id holds only its few versions, so the amount array is small.
     """
-    versions = card.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = versions.groupBy("txn_id").agg(
+    repeated = card.groupBy("txn_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("txn_id")
+    rows = card.join(repeated, "txn_id", "left_semi")
+    versions = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return versions.groupBy("txn_id").agg(
         F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("versions"),
         F.min("posted_at").alias("first_posted"),
         F.max("posted_at").alias("last_posted"),
         F.array_sort(F.collect_set("amount")).alias("amounts"),
     )
-    return per_id.filter(F.col("rows") > 1)
 
 
 def approx_weekly_users(card: DataFrame, rsd: float = 0.01) -> DataFrame:
