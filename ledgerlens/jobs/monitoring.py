@@ -107,3 +107,13 @@ DUPLICATE_LOAD_AUDIT_SQL = """
       FROM card_txns GROUP BY txn_id) d
     WHERE rows > 1
 """
+
+APPROX_TOP_DESCRIPTIONS_SQL = """
+    SELECT merchant, text, count_approx FROM (
+      SELECT merchant, text, count_approx,
+             row_number() OVER (PARTITION BY merchant ORDER BY count_approx DESC, text ASC) AS rn
+      FROM (SELECT upper(trim(primary_merchant)) AS merchant, upper(trim(description)) AS text,
+                   count(*) AS count_approx
+            FROM card_txns WHERE primary_merchant IS NOT NULL GROUP BY 1, 2) c) r
+    WHERE rn <= 20
+"""

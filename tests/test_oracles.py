@@ -53,6 +53,7 @@ CASES.update(
         "week_labels": (monitoring.week_labels, monitoring.WEEK_LABELS_SQL),
         "late_row_audit": (monitoring.late_row_audit, monitoring.LATE_ROW_AUDIT_SQL),
         "duplicate_load_audit": (monitoring.duplicate_load_audit, monitoring.DUPLICATE_LOAD_AUDIT_SQL),
+        "approx_top_descriptions": (monitoring.approx_top_descriptions, monitoring.APPROX_TOP_DESCRIPTIONS_SQL),
     }
 )
 
