@@ -209,7 +209,7 @@ def dropoff_cohort_histories(
 # DuckDB statements of the same results, over views named like the tables.
 
 _MERCHANT_ROWS = """
-    SELECT * FROM card_txns
+    SELECT * FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)
     WHERE upper(primary_merchant) = 'QUILLMARK BURRITO'
       AND txn_date BETWEEN DATE '2023-01-01' AND DATE '2023-09-30'
 """
@@ -246,11 +246,11 @@ MERCHANT_TRANSACTIONS_SQL = _MERCHANT_ROWS
 
 MERCHANT_TRANSACTIONS_FALLBACK_SQL = """
     WITH tagged AS (
-      SELECT * FROM card_txns
+      SELECT * FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)
       WHERE upper(primary_merchant) = 'OTTERLY TACOS'
         AND txn_date BETWEEN DATE '2023-01-01' AND DATE '2023-09-30'),
     fallback AS (
-      SELECT * FROM card_txns
+      SELECT * FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)
       WHERE regexp_matches(description, 'OTTERLY') AND NOT regexp_matches(description, '^RECURRING ')
         AND txn_date BETWEEN DATE '2023-01-01' AND DATE '2023-09-30')
     SELECT * FROM tagged
@@ -286,7 +286,7 @@ _ALL_ACTIVITY = """
         CASE WHEN txn_date BETWEEN DATE '2023-01-01' AND DATE '2023-06-14' THEN 'GOOD_PERIOD'
              WHEN txn_date BETWEEN DATE '2023-06-15' AND DATE '2023-09-30' THEN 'BAD_PERIOD' END AS period_type,
         CAST(date_trunc('week', txn_date) AS DATE) AS week_start
-      FROM card_txns WHERE primary_merchant IS NOT NULL)
+      FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) WHERE primary_merchant IS NOT NULL)
     SELECT merchant, user_id, panel_id,
       count(*) FILTER (WHERE period_type = 'GOOD_PERIOD') AS txns_good,
       count(*) FILTER (WHERE period_type = 'BAD_PERIOD') AS txns_bad,
@@ -311,7 +311,7 @@ DROPOFF_QUARTER_SWEEP_SQL = f"""
     WITH q AS (
       SELECT CAST(g AS DATE) AS good_start
       FROM generate_series(DATE '2018-01-01', DATE '2024-07-01', INTERVAL 3 MONTH) t(g)),
-    m AS (SELECT * FROM card_txns WHERE upper(primary_merchant) = 'QUILLMARK BURRITO'),
+    m AS (SELECT * FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) WHERE upper(primary_merchant) = 'QUILLMARK BURRITO'),
     l AS (
       SELECT q.good_start, m.user_id, m.panel_id, m.amount,
         CASE WHEN m.txn_date < CAST(q.good_start + INTERVAL 3 MONTH AS DATE) THEN 'GOOD_PERIOD' ELSE 'BAD_PERIOD' END AS period_type,
@@ -331,7 +331,7 @@ DROPOFF_QUARTER_SWEEP_SQL = f"""
 """
 
 DROPOFF_COHORT_HISTORIES_SQL = f"""
-    SELECT c.* FROM card_txns c
+    SELECT c.* FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) c
     WHERE c.txn_date >= DATE '2023-01-01'
       AND c.user_id IN (SELECT user_id FROM ({_ACTIVITY}) a WHERE {_THRESHOLD})
 """

@@ -71,7 +71,7 @@ def top_customers(
 
 
 CARD_CUSTOMER_HISTORY_SQL = """
-    SELECT * FROM card_txns
+    SELECT * FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)
     WHERE user_id = '9407199881004275113650882' AND txn_date >= DATE '2024-10-01'
 """
 
@@ -89,7 +89,7 @@ BANK_PATTERN_HISTORY_SQL = """
 
 TOP_CUSTOMERS_SQL = """
     SELECT user_id, institution_code, sum(amount) AS amount
-    FROM card_txns
+    FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)
     WHERE regexp_matches(description, 'QUILLMARK|QUILL MARK')
       AND NOT regexp_matches(description, 'QUILLMARKET|EL QUILL')
       AND txn_date BETWEEN DATE '2023-01-01' AND DATE '2023-10-01'

@@ -40,7 +40,7 @@ LOAD_CARD_TXNS_SQL = """
         ORDER BY posted_at DESC, amount DESC, description DESC, user_id DESC, panel_id DESC,
                  institution_code DESC, txn_date DESC, lower(trim(txn_type)) DESC,
                  primary_merchant DESC, filter_group DESC) AS rn
-      FROM card_txns
+      FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)
       WHERE txn_id IS NOT NULL AND txn_date IS NOT NULL AND amount IS NOT NULL
         AND lower(trim(txn_type)) IN ('debit', 'credit')) v
     WHERE rn = 1

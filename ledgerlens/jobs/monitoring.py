@@ -53,7 +53,7 @@ def approx_top_descriptions(spark: SparkSession, tables_dir: str, k: int = 20) -
 
 
 _TAGGED = """
-    SELECT *, upper(trim(primary_merchant)) AS merchant FROM card_txns
+    SELECT *, upper(trim(primary_merchant)) AS merchant FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)
     WHERE primary_merchant IS NOT NULL AND txn_date IS NOT NULL
 """
 
@@ -78,23 +78,24 @@ PANEL_WEEKLY_USERS_SQL = """
     FROM (
       SELECT panel_id, CAST(date_trunc('week', txn_date) AS DATE) AS week_start,
              count(DISTINCT user_id) AS users, count(*) AS transactions
-      FROM card_txns WHERE txn_date IS NOT NULL GROUP BY ALL) g
+      FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) WHERE txn_date IS NOT NULL GROUP BY ALL) g
     LEFT JOIN panels p ON g.panel_id = p.panel_id
 """
 
 WEEK_LABELS_SQL = """
     SELECT txn_date, CAST(date_trunc('week', txn_date) AS DATE) AS week_start,
            txn_date + CAST(7 - dayofweek(txn_date) AS INTEGER) AS week_end
-    FROM (SELECT DISTINCT txn_date FROM card_txns WHERE txn_date IS NOT NULL) d
+    FROM (SELECT DISTINCT txn_date FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) WHERE txn_date IS NOT NULL) d
 """
 
 LATE_ROW_AUDIT_SQL = """
-    SELECT CAST(date_trunc('month', CAST(posted_at AS DATE)) AS DATE) AS posted_month,
+    SELECT CAST(date_trunc('month', posted_day) AS DATE) AS posted_month,
            count(*) AS rows,
-           count(*) FILTER (WHERE CAST(posted_at AS DATE) - txn_date >= 30) AS late_rows,
-           count(*) FILTER (WHERE CAST(posted_at AS DATE) - txn_date < 0) AS early_rows,
+           count(*) FILTER (WHERE posted_day - txn_date >= 30) AS late_rows,
+           count(*) FILTER (WHERE posted_day - txn_date < 0) AS early_rows,
            count(*) FILTER (WHERE txn_date IS NULL) AS undated_rows
-    FROM card_txns GROUP BY 1
+    FROM (SELECT *, CAST(posted_at AS DATE) AS posted_day FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)) c
+    GROUP BY 1
 """
 
 DUPLICATE_LOAD_AUDIT_SQL = """
@@ -104,7 +105,7 @@ DUPLICATE_LOAD_AUDIT_SQL = """
                              txn_type, description, primary_merchant, filter_group)) AS versions,
              min(posted_at) AS first_posted, max(posted_at) AS last_posted,
              list_sort(list_distinct(list(amount))) AS amounts
-      FROM card_txns GROUP BY txn_id) d
+      FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) GROUP BY txn_id) d
     WHERE rows > 1
 """
 
@@ -114,6 +115,6 @@ APPROX_TOP_DESCRIPTIONS_SQL = """
              row_number() OVER (PARTITION BY merchant ORDER BY count_approx DESC, text ASC) AS rn
       FROM (SELECT upper(trim(primary_merchant)) AS merchant, upper(trim(description)) AS text,
                    count(*) AS count_approx
-            FROM card_txns WHERE primary_merchant IS NOT NULL GROUP BY 1, 2) c) r
+            FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) WHERE primary_merchant IS NOT NULL GROUP BY 1, 2) c) r
     WHERE rn <= 20
 """

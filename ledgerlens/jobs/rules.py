@@ -305,7 +305,7 @@ def compare_metrics_all_merchants(spark: SparkSession, tables_dir: str, start: d
 _PREPARED = """
     SELECT txn_id, user_id, panel_id, institution_code, txn_date, posted_at, amount, txn_type,
            upper(description) AS description, primary_merchant, filter_group
-    FROM card_txns WHERE txn_date >= DATE '2018-01-01'
+    FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) WHERE txn_date >= DATE '2018-01-01'
 """
 
 _WIDE_RULE = "regexp_matches(description, 'QUILL ?MA')"

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import merchant_prefix
+from ledgerlens.operators.aggregates import group_sum, group_sum_count
 from ledgerlens.operators.joins import outer_join_on
 
 
@@ -26,12 +27,8 @@ def corporate_daily(corp: DataFrame, channel_pattern: str) -> DataFrame:
     The channel regex is case-sensitive and unanchored; a null channel never
     matches.
     """
-    return (
-        corp.filter(F.col("secondary_merchant").rlike(channel_pattern))
-        .filter(F.col("merchant").isNotNull())
-        .groupBy("merchant", "txn_date")
-        .agg(F.sum("amount").alias("corp_dollars"), F.count(F.lit(1)).alias("corp_transactions"))
-    )
+    rows = corp.filter(F.col("secondary_merchant").rlike(channel_pattern)).filter(F.col("merchant").isNotNull())
+    return group_sum_count(rows, ["merchant", "txn_date"], dollars="corp_dollars", count="corp_transactions")
 
 
 def brand_daily(brand: DataFrame, tag_pattern: str, collapse: bool = False) -> DataFrame:
@@ -46,9 +43,7 @@ def brand_daily(brand: DataFrame, tag_pattern: str, collapse: bool = False) -> D
     rows = brand.filter(F.lower(F.col("merchant")).rlike(tag_pattern))
     if collapse:
         rows = rows.withColumn("merchant", merchant_prefix("merchant"))
-    daily = rows.groupBy("merchant", "txn_date").agg(
-        F.sum("amount").alias("brand_dollars"), F.count(F.lit(1)).alias("brand_transactions")
-    )
+    daily = group_sum_count(rows, ["merchant", "txn_date"], dollars="brand_dollars", count="brand_transactions")
     return daily.select(
         F.col("txn_date").alias("brand_date"),
         "brand_dollars",
@@ -80,11 +75,7 @@ def reconcile_daily(brand_days: DataFrame, corp_days: DataFrame) -> DataFrame:
 
 def channel_totals(tagged: DataFrame, merchant_pattern: str, drop_null_channel: bool = False) -> DataFrame:
     """Dollars per channel where the lower-cased merchant matches; null channel is its own group."""
-    totals = (
-        tagged.filter(F.lower(F.col("merchant")).rlike(merchant_pattern))
-        .groupBy("secondary_merchant")
-        .agg(F.sum("amount").alias("dollars"))
-    )
+    totals = group_sum(tagged.filter(F.lower(F.col("merchant")).rlike(merchant_pattern)), ["secondary_merchant"])
     if drop_null_channel:
         totals = totals.filter(F.col("secondary_merchant").isNotNull())
     return totals
