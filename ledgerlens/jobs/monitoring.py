@@ -53,7 +53,7 @@ def approx_top_descriptions(spark: SparkSession, tables_dir: str, k: int = 20) -
 
 
 _TAGGED = """
-    SELECT *, upper(trim(primary_merchant)) AS merchant FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)
+    SELECT *, upper(trim(primary_merchant)) AS merchant FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns))
     WHERE primary_merchant IS NOT NULL AND txn_date IS NOT NULL
 """
 
@@ -78,14 +78,14 @@ PANEL_WEEKLY_USERS_SQL = """
     FROM (
       SELECT panel_id, CAST(date_trunc('week', txn_date) AS DATE) AS week_start,
              count(DISTINCT user_id) AS users, count(*) AS transactions
-      FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) WHERE txn_date IS NOT NULL GROUP BY ALL) g
+      FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)) WHERE txn_date IS NOT NULL GROUP BY ALL) g
     LEFT JOIN panels p ON g.panel_id = p.panel_id
 """
 
 WEEK_LABELS_SQL = """
     SELECT txn_date, CAST(date_trunc('week', txn_date) AS DATE) AS week_start,
            txn_date + CAST(7 - dayofweek(txn_date) AS INTEGER) AS week_end
-    FROM (SELECT DISTINCT txn_date FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) WHERE txn_date IS NOT NULL) d
+    FROM (SELECT DISTINCT txn_date FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)) WHERE txn_date IS NOT NULL) d
 """
 
 LATE_ROW_AUDIT_SQL = """
@@ -94,7 +94,7 @@ LATE_ROW_AUDIT_SQL = """
            count(*) FILTER (WHERE posted_day - txn_date >= 30) AS late_rows,
            count(*) FILTER (WHERE posted_day - txn_date < 0) AS early_rows,
            count(*) FILTER (WHERE txn_date IS NULL) AS undated_rows
-    FROM (SELECT *, CAST(posted_at AS DATE) AS posted_day FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)) c
+    FROM (SELECT *, CAST(posted_at AS DATE) AS posted_day FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns))) c
     GROUP BY 1
 """
 
@@ -105,7 +105,7 @@ DUPLICATE_LOAD_AUDIT_SQL = """
                              txn_type, description, primary_merchant, filter_group)) AS versions,
              min(posted_at) AS first_posted, max(posted_at) AS last_posted,
              list_sort(list_distinct(list(amount))) AS amounts
-      FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) GROUP BY txn_id) d
+      FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)) GROUP BY txn_id) d
     WHERE rows > 1
 """
 
@@ -115,6 +115,35 @@ APPROX_TOP_DESCRIPTIONS_SQL = """
              row_number() OVER (PARTITION BY merchant ORDER BY count_approx DESC, text ASC) AS rn
       FROM (SELECT upper(trim(primary_merchant)) AS merchant, upper(trim(description)) AS text,
                    count(*) AS count_approx
-            FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) WHERE primary_merchant IS NOT NULL GROUP BY 1, 2) c) r
+            FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns)) WHERE primary_merchant IS NOT NULL GROUP BY 1, 2) c) r
     WHERE rn <= 20
 """
+
+
+def panel_span_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card rows per panel dated outside the panel's active span, and rows of unknown panels."""
+    return plan.panel_span_audit(_card(spark, tables_dir), read_table(spark, tables_dir, "panels"))
+
+
+def tag_variant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case and padding variants of every merchant tag."""
+    return plan.tag_variant_audit(_card(spark, tables_dir))
+
+
+PANEL_SPAN_AUDIT_SQL = """
+    SELECT c.panel_id, p.panel_name, count(*) AS rows,
+           count(*) FILTER (WHERE c.txn_date < p.launched) AS before_launch,
+           count(*) FILTER (WHERE p.retired IS NOT NULL AND c.txn_date > p.retired) AS after_retired,
+           p.panel_id IS NOT NULL AS known
+    FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) c LEFT JOIN panels p ON c.panel_id = p.panel_id
+    WHERE c.txn_date IS NOT NULL
+    GROUP BY c.panel_id, p.panel_name, p.panel_id IS NOT NULL
+"""
+
+TAG_VARIANT_AUDIT_SQL = """
+    SELECT upper(trim(primary_merchant)) AS merchant, count(DISTINCT primary_merchant) AS variants,
+           count(*) AS rows,
+           count(*) FILTER (WHERE primary_merchant != upper(trim(primary_merchant))) AS noncanonical_rows,
+           list_sort(list_distinct(list(primary_merchant))) AS spellings
+    FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) WHERE primary_merchant IS NOT NULL GROUP BY 1
+"""

@@ -52,6 +52,16 @@ def reconcile_daily_collapsed(
     )
 
 
+def reconcile_daily_gap(
+    spark: SparkSession, tables_dir: str, channel: str = CHANNEL, tag: str = BRAND_TAG
+) -> DataFrame:
+    """First-party dollar and transaction gaps per merchant and day, brand tags merged per prefix."""
+    corp, brand = _sides(spark, tables_dir)
+    return plan.reconcile_daily_gap(
+        plan.brand_daily(brand, tag, collapse=True), plan.corporate_daily(corp, channel)
+    )
+
+
 def corporate_channel_totals(spark: SparkSession, tables_dir: str, merchant: str = MERCHANT) -> DataFrame:
     """Corporate dollars per channel for one merchant, null channel included."""
     return plan.channel_totals(read_table(spark, tables_dir, "corporate_tagged"), merchant)
@@ -147,3 +157,12 @@ BRAND_TAG_PREFIXES_SQL = """
     SELECT merchant, split_part(merchant, '_', 1) AS prefix, count(*) AS rows
     FROM brand_tagged WHERE merchant IS NOT NULL GROUP BY merchant
 """
+
+RECONCILE_DAILY_GAP_SQL = f"""
+    SELECT coalesce(merchant, brand_merchant) AS merchant, coalesce(txn_date, brand_date) AS txn_date,
+           coalesce(corp_dollars, 0) AS corp_dollars, coalesce(brand_dollars, 0) AS brand_dollars,
+           coalesce(corp_dollars, 0) - coalesce(brand_dollars, 0) AS dollar_gap,
+           coalesce(corp_transactions, 0) - coalesce(brand_transactions, 0) AS transaction_gap,
+           merchant IS NOT NULL AND brand_merchant IS NOT NULL AS matched
+    FROM ({RECONCILE_DAILY_COLLAPSED_SQL}) r
+"""

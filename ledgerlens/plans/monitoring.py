@@ -140,3 +140,50 @@ def top_descriptions(card: DataFrame, k: int = 20) -> DataFrame:
     counts = rows.groupBy("merchant", "text").agg(F.count(F.lit(1)).alias("count_approx"))
     w = Window.partitionBy("merchant").orderBy(F.desc("count_approx"), F.asc("text"))
     return counts.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k).drop("_rank")
+
+
+def panel_span_audit(card: DataFrame, panels: DataFrame, max_panels: int = 100_000) -> DataFrame:
+    """Card rows per panel dated before the panel launched or after it retired.
+
+    Rows are first reduced to counts per (panel, day), so the join with the
+    panel table sees at most one row per panel and day; the panel table is
+    broadcast only after a bounded count.  Panels missing from the panel
+    table (and the null panel) are reported with ``known`` false.
+    """
+    daily = card.filter(F.col("txn_date").isNotNull()).groupBy("panel_id", "txn_date").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    spans = panels.select("panel_id", "panel_name", "launched", "retired", F.lit(True).alias("_known"))
+    if spans.limit(max_panels + 1).count() <= max_panels:
+        spans = F.broadcast(spans)
+    joined = daily.join(spans, "panel_id", "left")
+    early = F.col("txn_date") < F.col("launched")
+    late = F.col("retired").isNotNull() & (F.col("txn_date") > F.col("retired"))
+    return joined.groupBy("panel_id", "panel_name").agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(early, F.col("_n"))), F.lit(0)).alias("before_launch"),
+        F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).alias("after_retired"),
+        F.coalesce(F.max("_known"), F.lit(False)).alias("known"),
+    )
+
+
+def tag_variant_audit(card: DataFrame) -> DataFrame:
+    """Spellings of each merchant tag: case and padding variants of one trimmed, upper-cased key.
+
+    ``variants`` counts distinct raw tags, ``noncanonical_rows`` the rows whose
+    raw tag differs from the key, ``spellings`` lists the raw tags sorted.
+    Raw tags are grouped first, so each merchant collects only its few
+    spellings.
+    """
+    raw = card.filter(F.col("primary_merchant").isNotNull()).groupBy("primary_merchant").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    keyed = raw.withColumn("merchant", merchant_key("primary_merchant"))
+    return keyed.groupBy("merchant").agg(
+        F.count(F.lit(1)).alias("variants"),
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("primary_merchant") != F.col("merchant"), F.col("_n"))), F.lit(0)).alias(
+            "noncanonical_rows"
+        ),
+        F.array_sort(F.collect_list("primary_merchant")).alias("spellings"),
+    )

@@ -124,3 +124,27 @@ def brand_tag_prefixes(brand: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .select("merchant", merchant_prefix("merchant").alias("prefix"), "rows")
     )
+
+
+def reconcile_daily_gap(brand_days: DataFrame, corp_days: DataFrame) -> DataFrame:
+    """Per merchant and day, corporate minus brand dollars and transactions.
+
+    Takes brand days merged per prefix (``brand_daily(..., collapse=True)``)
+    so each side has at most one row per merchant and day; a side without
+    the day counts as 0, and ``matched`` tells whether both sides have it.
+    """
+    joined = reconcile_daily(brand_days, corp_days)
+    zero_d = F.lit(0).cast("decimal(28,2)")
+    corp_d = F.coalesce(F.col("corp_dollars"), zero_d)
+    brand_d = F.coalesce(F.col("brand_dollars"), zero_d)
+    corp_n = F.coalesce(F.col("corp_transactions"), F.lit(0))
+    brand_n = F.coalesce(F.col("brand_transactions"), F.lit(0))
+    return joined.select(
+        F.coalesce(F.col("merchant"), F.col("brand_merchant")).alias("merchant"),
+        F.coalesce(F.col("txn_date"), F.col("brand_date")).alias("txn_date"),
+        corp_d.alias("corp_dollars"),
+        brand_d.alias("brand_dollars"),
+        (corp_d - brand_d).alias("dollar_gap"),
+        (corp_n - brand_n).alias("transaction_gap"),
+        (F.col("merchant").isNotNull() & F.col("brand_merchant").isNotNull()).alias("matched"),
+    )

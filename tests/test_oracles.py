@@ -53,6 +53,9 @@ CASES.update(
         "week_labels": (monitoring.week_labels, monitoring.WEEK_LABELS_SQL),
         "late_row_audit": (monitoring.late_row_audit, monitoring.LATE_ROW_AUDIT_SQL),
         "duplicate_load_audit": (monitoring.duplicate_load_audit, monitoring.DUPLICATE_LOAD_AUDIT_SQL),
+        "panel_span_audit": (monitoring.panel_span_audit, monitoring.PANEL_SPAN_AUDIT_SQL),
+        "tag_variant_audit": (monitoring.tag_variant_audit, monitoring.TAG_VARIANT_AUDIT_SQL),
+        "reconcile_daily_gap": (reconcile.reconcile_daily_gap, reconcile.RECONCILE_DAILY_GAP_SQL),
         "approx_top_descriptions": (monitoring.approx_top_descriptions, monitoring.APPROX_TOP_DESCRIPTIONS_SQL),
     }
 )
