@@ -179,6 +179,10 @@ def merge_card_batches(
     staged = raw.withColumn("_day", posting_day())
     if last is not None:
         staged = staged.filter(F.col("_day") > F.lit(last["batch"]).cast("date"))
+    # Each commit picks its days from the feed; keep the stamped feed for
+    # this run instead of re-reading it per commit (a lost block is
+    # recomputed from the feed).
+    staged = staged.persist()
     days = [r["_day"] for r in staged.select("_day").distinct().orderBy("_day").collect()]
     target = log.table()
     seq = last["seq"] if last else 0
@@ -194,6 +198,7 @@ def merge_card_batches(
         seq += 1
         log.commit(seq, group[-1].isoformat(), path)
         target = read_saved(spark, path)
+    staged.unpersist()
     if target is None:
         return latest_versions(split_valid(raw)[0].limit(0))
     return target

@@ -1,7 +1,9 @@
-"""Every job that DuckDB can state is compared with its SQL at sf0.01."""
+"""Every job that DuckDB can state is compared with its SQL, at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from ledgerlens.jobs import dropoff, history, ingest, monitoring, reconcile, rules, streams
@@ -100,7 +102,24 @@ def con(sf001):
     return duck(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(data_dir):
+    return os.path.join(data_dir, "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb(name, spark, sf001, con):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001), con, sql)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_duckdb_on_odd_rows(name, spark, odd_dir, odd_con):
+    """The same on tables full of nulls, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, odd_dir), odd_con, sql)
