@@ -268,7 +268,7 @@ def cohort_histories(
     since: dt.date | str,
     user_col: str = "user_id",
     date_col: str = "txn_date",
-    broadcast_limit: int = 1_000_000,
+    broadcast_limit: int = 200_000,
 ) -> DataFrame:
     """Every row of the cohort's members from ``since``, by member then newest first.
 

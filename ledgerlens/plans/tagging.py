@@ -48,7 +48,7 @@ def _bounded(df: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
-def train(labelled: DataFrame, label_col: str = "label", broadcast_limit: int = 5_000_000) -> tuple[DataFrame, DataFrame]:
+def train(labelled: DataFrame, label_col: str = "label", broadcast_limit: int = 500_000) -> tuple[DataFrame, DataFrame]:
     """Token evidence and label weights from rows with ``tokens`` and a label.
 
     Returns ``(evidence, labels)``: evidence holds ``(token, label, excess)``
@@ -94,7 +94,7 @@ def _rows(card: DataFrame) -> DataFrame:
     )
 
 
-def fit(card: DataFrame, broadcast_limit: int = 5_000_000) -> tuple[DataFrame, DataFrame]:
+def fit(card: DataFrame, broadcast_limit: int = 500_000) -> tuple[DataFrame, DataFrame]:
     """Train on tagged rows that are not held out; labels are trimmed, upper-cased tags."""
     tagged = _rows(card).filter(F.col("primary_merchant").isNotNull())
     training = tagged.filter(~held_out()).withColumn("label", merchant_key("primary_merchant"))
@@ -107,7 +107,7 @@ def apply_model(rows: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFram
     return rows.join(best, "key", "left")
 
 
-def suggest_merchant_tags(card: DataFrame, broadcast_limit: int = 5_000_000) -> DataFrame:
+def suggest_merchant_tags(card: DataFrame, broadcast_limit: int = 500_000) -> DataFrame:
     """One row per untagged card row (repeats kept): ``txn_id``, ``description``, ``suggested_merchant``.
 
     The suggestion is null when no label shares a token with the row.
@@ -117,7 +117,7 @@ def suggest_merchant_tags(card: DataFrame, broadcast_limit: int = 5_000_000) ->
     return apply_model(untagged, model).select("txn_id", "description", "suggested_merchant")
 
 
-def holdout_suggestions(card: DataFrame, broadcast_limit: int = 5_000_000) -> DataFrame:
+def holdout_suggestions(card: DataFrame, broadcast_limit: int = 500_000) -> DataFrame:
     """Held-out tagged rows with their ``label`` and the model's ``suggested_merchant``."""
     model = fit(card, broadcast_limit)
     holdout = (
