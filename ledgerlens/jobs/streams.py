@@ -8,6 +8,7 @@ returns the same table.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +52,10 @@ def stream_rule_trend(
     """Weekly transactions under the current and suggested rule, maintained from the card stream."""
     tag_rules = read_table(spark, tables_dir, "tag_rules")
     wide, old, new = (rule_plan.rule_by_id(tag_rules, i).predicate for i in (wide_id, old_id, new_id))
-    folder = workspace(spark, tables_dir, "streams", f"rule_trend_{wide_id}_{old_id}_{new_id}")
+    # Counts kept in stream state belong to these rule texts: an edited rule
+    # starts a fresh stream instead of adding to counts of the old text.
+    digest = hashlib.sha1("\n".join((wide, old, new)).encode()).hexdigest()[:10]
+    folder = workspace(spark, tables_dir, "streams", f"rule_trend_{wide_id}_{old_id}_{new_id}_{digest}")
     return card_stream.rule_trend_stream(
         spark,
         table_path(tables_dir, "card_txns"),
