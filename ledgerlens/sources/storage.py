@@ -88,11 +88,15 @@ def overwrite_table_schema(df: DataFrame, target: str, fmt: str = DEFAULT_FORMAT
 
 
 def table_exists(spark: SparkSession, target: str, fmt: str = DEFAULT_FORMAT) -> bool:
-    """Whether a saved table can be read at ``target``."""
+    """Whether a completely written table is saved at ``target``.
+
+    For a path, the writer's success marker must be present, so files left
+    by a write that stopped half-way are never taken for a saved table.
+    """
     if not _is_path(target):
         return spark.catalog.tableExists(target)
     try:
-        spark.read.format(fmt).load(target).schema
+        spark.read.format("text").load(f"{target.rstrip('/')}/_SUCCESS")
     except AnalysisException:
         return False
     return True
