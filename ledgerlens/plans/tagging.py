@@ -29,14 +29,27 @@ from ledgerlens.operators.partitioning import spread
 from ledgerlens.sources.storage import cut_lineage
 
 
+ROW_TOKEN = "#ROW"
+
+
+def amount_token(amount: str | Column = "amount") -> Column:
+    """Token for the amount's order of magnitude (``#AMOUNT?`` when the amount is null)."""
+    a = F.col(amount) if isinstance(amount, str) else amount
+    magnitude = F.concat(F.lit("#AMOUNT"), F.floor(F.log10(F.abs(a.cast("double")) + F.lit(1.0))).cast("string"))
+    return F.coalesce(magnitude, F.lit("#AMOUNT?"))
+
+
 def description_tokens(text: str | Column = "description", amount: str | Column = "amount") -> Column:
     """Distinct letter-run tokens of the upper-cased text and an amount-magnitude token."""
     t = F.col(text) if isinstance(text, str) else text
-    a = F.col(amount) if isinstance(amount, str) else amount
     words = F.split(F.trim(F.regexp_replace(F.upper(t), r"[^\p{L}]+", " ")), " ")
     words = F.filter(words, lambda w: F.length(w) >= 2)
-    magnitude = F.concat(F.lit("#AMOUNT"), F.floor(F.log10(F.abs(a.cast("double")) + F.lit(1.0))).cast("string"))
-    return F.array_distinct(F.concat(words, F.array(F.coalesce(magnitude, F.lit("#AMOUNT?")))))
+    return F.array_distinct(F.concat(words, F.array(amount_token(amount))))
+
+
+def row_key(text: str = "description", amount: str = "amount") -> Column:
+    """Rows with equal description and amount token get equal suggestions; this keys them."""
+    return F.xxhash64(F.col(text), amount_token(amount))
 
 
 def held_out(txn_id: str = "txn_id") -> Column:
@@ -54,22 +67,26 @@ def train(labelled: DataFrame, label_col: str = "label", broadcast_limit: int =
     Returns ``(evidence, labels)``: evidence holds ``(token, label, excess)``
     with ``excess = log(count + 1)``; labels holds ``(label, prior, per_token)``
     with ``prior = log(rows)`` and ``per_token = -log(tokens + vocabulary)``.
-    The counts are checkpointed once, so the size checks and the vocabulary
-    count read the small saved model instead of re-running training.
+    One aggregation counts (token, label) pairs; a marker token present in
+    every row counts the rows per label in the same pass.  The counts are
+    checkpointed, so the size checks and the vocabulary count read the
+    small saved model instead of re-running training.
     """
-    pairs = labelled.select(F.col(label_col).alias("label"), F.explode("tokens").alias("token"))
+    tokens = F.concat(F.col("tokens"), F.array(F.lit(ROW_TOKEN)))
+    pairs = labelled.select(F.col(label_col).alias("label"), F.explode(tokens).alias("token"))
     counts = cut_lineage(pairs.groupBy("token", "label").agg(F.count(F.lit(1)).alias("n")))
-    vocabulary = counts.select("token").distinct().count()
-    per_label = counts.groupBy("label").agg(F.sum("n").alias("token_total"))
-    rows = labelled.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("rows"))
-    labels = cut_lineage(
-        rows.join(per_label, "label").select(
-            "label",
-            F.log(F.col("rows").cast("double")).alias("prior"),
-            (-F.log(F.col("token_total").cast("double") + F.lit(float(vocabulary)))).alias("per_token"),
-        )
+    is_row = F.col("token") == ROW_TOKEN
+    vocabulary = counts.filter(~is_row).select("token").distinct().count()
+    per_label = counts.groupBy("label").agg(
+        F.sum(F.when(is_row, F.col("n"))).alias("rows"),
+        F.sum(F.when(~is_row, F.col("n"))).alias("token_total"),
     )
-    evidence = counts.select("token", "label", F.log1p(F.col("n").cast("double")).alias("excess"))
+    labels = per_label.select(
+        "label",
+        F.log(F.col("rows").cast("double")).alias("prior"),
+        (-F.log(F.col("token_total").cast("double") + F.lit(float(vocabulary)))).alias("per_token"),
+    )
+    evidence = counts.filter(~is_row).select("token", "label", F.log1p(F.col("n").cast("double")).alias("excess"))
     return _bounded(evidence, broadcast_limit), _bounded(labels, broadcast_limit)
 
 
@@ -89,21 +106,26 @@ def suggest(keys: DataFrame, evidence: DataFrame, labels: DataFrame) -> DataFram
 
 def _rows(card: DataFrame) -> DataFrame:
     narrow = spread(card.select("txn_id", "description", "amount", "primary_merchant"))
-    return narrow.withColumn("tokens", description_tokens()).withColumn(
-        "key", F.xxhash64("description", F.element_at("tokens", -1))
-    )
+    return narrow.withColumn("key", row_key())
 
 
 def fit(card: DataFrame, broadcast_limit: int = 500_000) -> tuple[DataFrame, DataFrame]:
     """Train on tagged rows that are not held out; labels are trimmed, upper-cased tags."""
     tagged = _rows(card).filter(F.col("primary_merchant").isNotNull())
-    training = tagged.filter(~held_out()).withColumn("label", merchant_key("primary_merchant"))
+    training = tagged.filter(~held_out()).select(
+        merchant_key("primary_merchant").alias("label"), description_tokens().alias("tokens")
+    )
     return train(training, broadcast_limit=broadcast_limit)
 
 
 def apply_model(rows: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """``rows`` (from ``_rows``) with ``suggested_merchant``; equal keys are scored once."""
-    best = suggest(rows.select("key", "tokens").dropDuplicates(["key"]), *model)
+    """``rows`` (from ``_rows``) with ``suggested_merchant``; equal keys are scored once.
+
+    Only one row per key is tokenized and scored; the suggestions are then
+    joined back to every row by key.
+    """
+    keys = rows.select("key", "description", "amount").dropDuplicates(["key"])
+    best = suggest(keys.select("key", description_tokens().alias("tokens")), *model)
     return rows.join(best, "key", "left")
 
 
