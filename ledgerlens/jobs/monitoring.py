@@ -130,6 +130,28 @@ def tag_variant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.tag_variant_audit(_card(spark, tables_dir))
 
 
+def bank_repeat_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bank ledger entries loaded more than once."""
+    return plan.bank_repeat_loads(read_table(spark, tables_dir, "bank_txns"))
+
+
+def bank_customer_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bank customer ids spelled in more than one letter case."""
+    return plan.bank_customer_spellings(read_table(spark, tables_dir, "bank_txns"))
+
+
+BANK_REPEAT_LOADS_SQL = """
+    SELECT entry_id, count(*) AS copies, min(customer) AS customer, min(txn_date) AS txn_date,
+           min(amount) AS amount
+    FROM bank_txns GROUP BY entry_id HAVING count(*) > 1
+"""
+
+BANK_CUSTOMER_SPELLINGS_SQL = """
+    SELECT lower(customer) AS customer_key, count(DISTINCT customer) AS spellings, count(*) AS entries,
+           list_sort(list_distinct(list(customer))) AS ids
+    FROM bank_txns GROUP BY lower(customer) HAVING count(DISTINCT customer) > 1
+"""
+
 PANEL_SPAN_AUDIT_SQL = """
     SELECT c.panel_id, p.panel_name, count(*) AS rows,
            count(*) FILTER (WHERE c.txn_date < p.launched) AS before_launch,

@@ -187,3 +187,37 @@ def tag_variant_audit(card: DataFrame) -> DataFrame:
         ),
         F.array_sort(F.collect_list("primary_merchant")).alias("spellings"),
     )
+
+
+def bank_repeat_loads(bank: DataFrame) -> DataFrame:
+    """Ledger entries loaded more than once, with their copy count.
+
+    Entries sharing an id are copies, so the id alone is grouped (map-side
+    counted); one row per repeated entry, its first copy's columns carried.
+    """
+    return (
+        bank.groupBy("entry_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("customer").alias("customer"),
+            F.min("txn_date").alias("txn_date"),
+            F.min("amount").alias("amount"),
+        )
+        .filter(F.col("copies") > 1)
+    )
+
+
+def bank_customer_spellings(bank: DataFrame) -> DataFrame:
+    """Customer ids that appear in more than one letter case, with each spelling's entry count.
+
+    Spellings are counted first (one row per raw id), then grouped by the
+    lower-cased id, so no customer's entries are gathered in one task.
+    """
+    raw = bank.groupBy("customer").agg(F.count(F.lit(1)).alias("entries"))
+    keyed = raw.withColumn("customer_key", F.lower(F.col("customer")))
+    spellings = keyed.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("entries").alias("entries"),
+        F.array_sort(F.collect_list("customer")).alias("ids"),
+    )
+    return spellings.filter(F.col("spellings") > 1)

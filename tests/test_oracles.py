@@ -56,6 +56,8 @@ CASES.update(
         "late_row_audit": (monitoring.late_row_audit, monitoring.LATE_ROW_AUDIT_SQL),
         "duplicate_load_audit": (monitoring.duplicate_load_audit, monitoring.DUPLICATE_LOAD_AUDIT_SQL),
         "panel_span_audit": (monitoring.panel_span_audit, monitoring.PANEL_SPAN_AUDIT_SQL),
+        "bank_repeat_loads": (monitoring.bank_repeat_loads, monitoring.BANK_REPEAT_LOADS_SQL),
+        "bank_customer_spellings": (monitoring.bank_customer_spellings, monitoring.BANK_CUSTOMER_SPELLINGS_SQL),
         "tag_variant_audit": (monitoring.tag_variant_audit, monitoring.TAG_VARIANT_AUDIT_SQL),
         "reconcile_daily_gap": (reconcile.reconcile_daily_gap, reconcile.RECONCILE_DAILY_GAP_SQL),
         "approx_top_descriptions": (monitoring.approx_top_descriptions, monitoring.APPROX_TOP_DESCRIPTIONS_SQL),
