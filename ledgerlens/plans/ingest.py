@@ -30,8 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import utc_date
-from ledgerlens.sources.storage import read_saved, table_exists
-from ledgerlens.sources.tables import CARD_COLUMNS
+from ledgerlens.sources.storage import table_exists
+from ledgerlens.sources.tables import CARD_COLUMNS, CARD_TXNS_DDL
 
 VALID_TYPES = ["debit", "credit"]
 ORDER_COLUMNS = ["posted_at", "amount", "description"]
@@ -88,20 +88,26 @@ def merge_versions(target: DataFrame | None, batch_good: DataFrame) -> DataFrame
 
 
 COMMIT_SCHEMA = "seq BIGINT, batch STRING, snapshot STRING, extra STRING"
+CLEAN_SCHEMA = CARD_TXNS_DDL
 
 
 class BatchLog:
-    """Commit log of a batch-merged table, kept beside it.
-
-    Each committed batch writes a new snapshot folder of the whole table and
-    then a small commit file naming the batch and the snapshot.  The table
-    is the snapshot of the last commit; a snapshot without a commit file (a
-    run stopped mid-write) is never read, and its batch is redone.
+    """Commit log of an upserted table, kept beside it.
+
+    The table is a compacted *base* plus the batch files appended since; its
+    rows are the latest version per ``txn_id`` over all of them.  A commit
+    first writes its batch file (only the batch's rows) and then appends a
+    small commit record naming the base and every batch file since.  Files
+    without a commit record (a run stopped mid-write) are never read, and
+    their batch is redone.  Every ``compact_every`` batches the base and the
+    batch files are compacted into a new base, so a commit costs the size of
+    its batch and compaction is spread over many commits.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 16):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.compact_every = compact_every
 
     @property
     def commits(self) -> str:
@@ -119,8 +125,8 @@ class BatchLog:
         )
         return rows[0].asDict() if rows else None
 
-    def snapshot_path(self) -> str:
-        return f"{self.folder}/snapshots/{uuid.uuid4().hex}"
+    def snapshot_path(self, kind: str = "snapshots") -> str:
+        return f"{self.folder}/{kind}/{uuid.uuid4().hex}"
 
     def commit(self, seq: int, batch: str, snapshot: str, extra: dict | None = None) -> None:
         record = json.dumps({"seq": seq, "batch": batch, "snapshot": snapshot, "extra": json.dumps(extra or {})})
@@ -131,9 +137,47 @@ class BatchLog:
             .text(self.commits)
         )
 
-    def table(self) -> DataFrame | None:
-        last = self.last()
-        return read_saved(self.spark, last["snapshot"]) if last else None
+    def table(self, state: dict | None = None) -> DataFrame | None:
+        """The committed table: one row per ``txn_id``, its latest version."""
+        state = state if state is not None else self.last()
+        if state is None:
+            return None
+        parts = _parts(state)
+        rows = self.spark.read.schema(CLEAN_SCHEMA).parquet(*parts)
+        return rows if len(parts) == 1 else latest_versions(rows)
+
+    def rows_of(self, state: dict | None, ids: DataFrame) -> DataFrame | None:
+        """Committed latest versions of the given ids only, without de-duplicating the whole table."""
+        if state is None:
+            return None
+        rows = self.spark.read.schema(CLEAN_SCHEMA).parquet(*_parts(state)).join(ids, "txn_id", "left_semi")
+        return latest_versions(rows)
+
+    def append(self, state: dict | None, seq: int, batch: str, good: DataFrame, extra: dict | None = None) -> dict:
+        """Commit a batch's good rows; compact when enough batch files have piled up."""
+        base = state["snapshot"] if state else ""
+        deltas = list(_extra(state).get("deltas", []))
+        path = self.snapshot_path("batches")
+        latest_versions(good).write.mode("errorifexists").parquet(path)
+        deltas.append(path)
+        if len(deltas) >= self.compact_every:
+            compacted = self.snapshot_path("base")
+            parts = ([base] if base else []) + deltas
+            latest_versions(self.spark.read.schema(CLEAN_SCHEMA).parquet(*parts)).write.mode(
+                "errorifexists"
+            ).parquet(compacted)
+            base, deltas = compacted, []
+        record = {**(extra or {}), "deltas": deltas}
+        self.commit(seq, batch, base, record)
+        return {"seq": seq, "batch": batch, "snapshot": base, "extra": json.dumps(record)}
+
+
+def _extra(state: dict | None) -> dict:
+    return json.loads(state["extra"]) if state and state.get("extra") else {}
+
+
+def _parts(state: dict) -> list[str]:
+    return ([state["snapshot"]] if state["snapshot"] else []) + list(_extra(state).get("deltas", []))
 
 
 def posting_day(col: str = "posted_at") -> Column:
@@ -159,13 +203,15 @@ def merge_card_batches(
     folder: str,
     days_per_commit: int = 1,
     max_commits: int | None = None,
+    compact_every: int = 16,
 ) -> DataFrame:
     """Upsert the card feed into a clean table one posting day at a time.
 
     Batches are the UTC calendar days of ``posted_at``, applied in day
-    order.  Each batch is validated (bad rows appended to
-    ``<folder>/quarantine`` under their batch day) and merged by ``txn_id``;
-    ``days_per_commit`` consecutive day batches may share one commit.  The
+    order.  Each batch is validated (bad rows written to
+    ``<folder>/quarantine`` under their posting day) and merged by
+    ``txn_id``; ``days_per_commit`` consecutive day batches may share one
+    commit.  A commit writes only its batch's rows (see ``BatchLog``).  The
     commit log records the last committed day, so a rerun resumes after it,
     neither skipping nor repeating a batch, and a finished run changes
     nothing when run again.  ``max_commits`` stops early (a planned stop).
@@ -174,31 +220,26 @@ def merge_card_batches(
     brought to the driver.
     """
     spark = raw.sparkSession
-    log = BatchLog(spark, folder)
-    last = log.last()
+    log = BatchLog(spark, folder, compact_every)
+    state = log.last()
     staged = raw.withColumn("_day", posting_day())
-    if last is not None:
-        staged = staged.filter(F.col("_day") > F.lit(last["batch"]).cast("date"))
+    if state is not None:
+        staged = staged.filter(F.col("_day") > F.lit(state["batch"]).cast("date"))
     # Each commit picks its days from the feed; keep the stamped feed for
     # this run instead of re-reading it per commit (a lost block is
     # recomputed from the feed).
     staged = staged.persist()
     days = [r["_day"] for r in staged.select("_day").distinct().orderBy("_day").collect()]
-    target = log.table()
-    seq = last["seq"] if last else 0
+    seq = state["seq"] if state else 0
     groups = [days[i : i + days_per_commit] for i in range(0, len(days), days_per_commit)]
     for n, group in enumerate(groups):
         if max_commits is not None and n >= max_commits:
             break
         good, bad = split_valid(staged.filter(F.col("_day").isin(group)))
         write_quarantine(bad, f"{folder}/quarantine")
-        merged = merge_versions(target, good.drop("_day"))
-        path = log.snapshot_path()
-        merged.write.mode("errorifexists").parquet(path)
         seq += 1
-        log.commit(seq, group[-1].isoformat(), path)
-        target = read_saved(spark, path)
+        state = log.append(state, seq, group[-1].isoformat(), good.drop("_day"))
     staged.unpersist()
-    if target is None:
+    if state is None:
         return latest_versions(split_valid(raw)[0].limit(0))
-    return target
+    return log.table(state)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.rules import predicate
 from ledgerlens.functions.text import merchant_key
 from ledgerlens.operators.filters import filter_txn_types, prepare_transactions
-from ledgerlens.plans.ingest import BatchLog, latest_versions, merge_versions, split_valid, write_quarantine
+from ledgerlens.plans.ingest import BatchLog, latest_versions, split_valid, write_quarantine
 from ledgerlens.plans.rules import rule_trend
 from ledgerlens.sources.storage import read_saved
 from ledgerlens.sources.tables import CARD_TXNS_DDL
@@ -43,17 +43,18 @@ def _run(stream_writer, checkpoint: str, available_now: bool) -> None:
 
 
 def upsert_clean(batch: DataFrame, batch_id: int, folder: str) -> None:
-    """Validate a micro-batch, quarantine bad rows and upsert good ones by ``txn_id``."""
+    """Validate a micro-batch, quarantine bad rows and upsert good ones by ``txn_id``.
+
+    Only the batch's rows are written (see ``BatchLog``); a replayed batch
+    id is already committed and skipped.
+    """
     log = BatchLog(batch.sparkSession, folder)
-    last = log.last()
-    if last is not None and last["seq"] >= batch_id + 1:
+    state = log.last()
+    if state is not None and state["seq"] >= batch_id + 1:
         return
     good, bad = split_valid(batch)
     write_quarantine(bad, f"{folder}/quarantine", batch_id)
-    target = read_saved(batch.sparkSession, last["snapshot"]) if last else None
-    path = log.snapshot_path()
-    merge_versions(target, good).write.mode("errorifexists").parquet(path)
-    log.commit(batch_id + 1, str(batch_id), path)
+    log.append(state, batch_id + 1, str(batch_id), good)
 
 
 def ingest_card_stream(
@@ -86,39 +87,40 @@ def _tagged_totals(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def upsert_totals(batch: DataFrame, batch_id: int, folder: str) -> None:
+def upsert_totals(batch: DataFrame, batch_id: int, folder: str, max_broadcast_ids: int = 1_000_000) -> None:
     """Upsert a micro-batch into the clean table and move the daily totals by the change.
 
     For the transactions the batch touches, the totals lose their previous
     version and gain their new one, so a restatement replaces the earlier
-    amount and a repeat counts once.  Clean table and totals are committed
-    together.
+    amount and a repeat counts once.  Previous versions are looked up for
+    the touched ids only (the id list is broadcast after a bounded count),
+    so a batch never de-duplicates the whole table.  Clean table and totals
+    are committed together.
     """
     spark = batch.sparkSession
     log = BatchLog(spark, folder)
-    last = log.last()
-    if last is not None and last["seq"] >= batch_id + 1:
+    state = log.last()
+    if state is not None and state["seq"] >= batch_id + 1:
         return
     good, bad = split_valid(batch)
     write_quarantine(bad, f"{folder}/quarantine", batch_id)
-    before = read_saved(spark, last["snapshot"]) if last else None
-    merged_path = log.snapshot_path()
-    merge_versions(before, good).write.mode("errorifexists").parquet(merged_path)
-    merged = read_saved(spark, merged_path)
     touched = good.select("txn_id").distinct()
-    delta = _tagged_totals(merged.join(touched, "txn_id", "left_semi"), 1)
+    if touched.limit(max_broadcast_ids + 1).count() <= max_broadcast_ids:
+        touched = F.broadcast(touched)
+    before = log.rows_of(state, touched)
+    after = latest_versions(good if before is None else before.unionByName(good.select(*before.columns)))
+    delta = _tagged_totals(after, 1)
     if before is not None:
-        delta = delta.unionByName(_tagged_totals(before.join(touched, "txn_id", "left_semi"), -1))
-        old_totals = read_saved(spark, json.loads(last["extra"])["totals"])
-        delta = delta.unionByName(old_totals)
+        delta = delta.unionByName(_tagged_totals(before, -1))
+        delta = delta.unionByName(read_saved(spark, json.loads(state["extra"])["totals"]))
     totals = (
         delta.groupBy(*TOTAL_KEYS)
         .agg(F.sum("dollars").cast("decimal(28,2)").alias("dollars"), F.sum("transactions").alias("transactions"))
         .filter(F.col("transactions") > 0)
     )
-    totals_path = log.snapshot_path()
+    totals_path = log.snapshot_path("totals")
     totals.write.mode("errorifexists").parquet(totals_path)
-    log.commit(batch_id + 1, str(batch_id), merged_path, {"totals": totals_path})
+    log.append(state, batch_id + 1, str(batch_id), good, {"totals": totals_path})
 
 
 def merchant_daily_totals_stream(
@@ -146,7 +148,7 @@ def _replace_result(batch: DataFrame, batch_id: int, folder: str) -> None:
     last = log.last()
     if last is not None and last["seq"] >= batch_id + 1:
         return
-    path = log.snapshot_path()
+    path = log.snapshot_path("results")
     batch.write.mode("errorifexists").parquet(path)
     log.commit(batch_id + 1, str(batch_id), path)
 
@@ -175,7 +177,7 @@ def rule_trend_stream(
     counts = rule_trend(captured, old_rule, new_rule, since)
     writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, bid: _replace_result(df, bid, folder))
     _run(writer, f"{folder}/_checkpoint", available_now)
-    table = BatchLog(spark, folder).table()
-    if table is None:
+    last = BatchLog(spark, folder).last()
+    if last is None:
         return spark.createDataFrame([], "week date, rule string, transactions bigint")
-    return table
+    return read_saved(spark, last["snapshot"])

@@ -88,3 +88,13 @@ def test_stream_over_many_files_with_restart(spark):
         ("ACME", D(2024, 1, 3)): (Decimal("1.00"), 1),
         ("ACME", D(2024, 1, 5)): (Decimal("3.00"), 1),
     }
+
+
+def test_compaction_keeps_the_table(spark):
+    feed = _feed(spark)
+    expected = _rows(ingest.clean_card_txns(feed)[0])
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ingest.merge_card_batches(feed, folder, days_per_commit=1, max_commits=3, compact_every=2)
+    state = ingest.BatchLog(spark, folder).last()
+    assert state["snapshot"]
+    assert _rows(ingest.merge_card_batches(feed, folder, days_per_commit=1, compact_every=2)) == expected
