@@ -15,9 +15,10 @@ gives the same table.  Batch merging relies on that to make reruns and
 restarts safe.
 
 Plan shape.  The version choice is one aggregation keyed by ``txn_id``
-taking the maximum of a struct ordered (posted_at, amount, description, rest),
-so repeats collapse in the map-side partial aggregation and no window sort
-over the whole feed is needed.
+taking the maximum of a struct ordered (posted_at, amount, description,
+rest).  Spark runs it as a sort-based aggregation (struct buffers cannot be
+hash-aggregated), with partial aggregation before the shuffle, so exact
+repeats collapse before they are exchanged.
 """
 
 from __future__ import annotations
