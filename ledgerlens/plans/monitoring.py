@@ -103,7 +103,7 @@ def duplicate_load_audit(card: DataFrame, columns: list[str] = CARD_COLUMNS) ->
     )
 
 
-def approx_weekly_users(card: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_weekly_users(card: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
     """Exact transactions and approximate distinct members per merchant and week end.
 
     Members are counted with a HyperLogLog++ sketch; a sketch undercounts
