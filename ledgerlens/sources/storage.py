@@ -46,10 +46,14 @@ def workspace(spark: SparkSession, source: str | None = None, *parts: str) -> st
     """Folder for the saved tables of jobs over ``source``.
 
     Tables derived from different sources never share a folder, so a saved
-    capture of one input is never reused for another.
+    capture of one input is never reused for another; the library version
+    is part of the path, so saved state of one version (captures, commit
+    logs, stream checkpoints) is never resumed by another.
     """
+    from ledgerlens import __version__
+
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12] if source else "catalog"
-    return "/".join([shared_dir(spark), "ledgerlens", tag, *parts])
+    return "/".join([shared_dir(spark), "ledgerlens", f"v{__version__}", tag, *parts])
 
 
 def _is_path(target: str) -> bool:
