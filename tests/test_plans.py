@@ -39,3 +39,20 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(reconcile.corporate_daily(spark, sf0001))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "ReadSchema: struct<txn_date:date,amount:decimal(18,2),merchant:string,secondary_merchant:string>" in scan
+
+
+def _final_plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_all_rule_review_aggregates_in_generated_code(spark, sf0001):
+    plan = _final_plan(rules.rule_review_all_merchants(spark, sf0001))
+    aggregates = [line for line in plan.splitlines() if "HashAggregate(keys=[rule_id#" in line]
+    assert aggregates and all("*(" in line for line in aggregates)
+
+
+def test_conflict_test_is_not_pushed_into_the_scan(spark, sf0001):
+    plan = _final_plan(rules.rule_conflicts(spark, sf0001))
+    assert "Filter" not in "".join(line for line in plan.splitlines() if "size(" in line)
