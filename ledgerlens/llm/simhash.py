@@ -213,6 +213,17 @@ def group_near_copies(
     return marked.join(classes, "fingerprint")
 
 
+def keep_first_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest key.
+
+    Rows with a null key stay.  Rows that share a key are one document and stay or
+    go together.  Settings as in ``group_near_copies``.
+    """
+    groups = group_near_copies(docs.select(key, text), key, text, **settings)
+    dropped = groups.where(F.col("component_id") < F.col(key)).select(key).distinct()
+    return docs.join(dropped, key, "left_anti")
+
+
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
