@@ -130,8 +130,8 @@ def nearest_neighbours(
     another length than the first of the sample.  Equal vectors are all found.
     Every vector is indexed; only the width of the cells comes from a sample of
     ``sample_rows``.  Queries whose buckets hold fewer than ``k`` others are compared
-    with all vectors.  Buckets are compared in slices of about ``slice_rows`` at
-    most, so that no task holds more.  ``settings`` go to ``fit_tables``.
+    with all vectors.  A bucket of more than ``slice_rows`` is compared in slices of
+    about that size, so that no task holds more.  ``settings`` go to ``fit_tables``.
     """
     spark = vectors.sparkSession
     good = vectors.where(usable(vector))
@@ -142,7 +142,6 @@ def nearest_neighbours(
     tables = fit_tables(np.array([x[0] for x in drawn if len(x[0]) == width]), **settings)
     good = good.where(F.size(vector) == width)
     rows = settle(distinct_vectors(good, key, vector, k), "vectors")
-    slices = max(1, -(-rows.count() // slice_rows))
     asked = queries.where(usable(vector) & (F.size(vector) == width)).select(
         F.col(key).alias("query_id"), F.col(vector).cast("array<double>").alias("vector")
     )
@@ -157,16 +156,20 @@ def nearest_neighbours(
             return batch
         return pd.Series(list(tables.visits(np.array(batch.tolist())).transpose(1, 0, 2).reshape(len(batch), -1)))
 
-    part = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(slices)).alias("slice")
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("slice")
-    indexed = rows.select("ids", "vector", part, F.explode(F.array_distinct(buckets("vector"))).alias("bucket"))
+    def compare(rows: DataFrame, asking: DataFrame, largest: int) -> DataFrame:
+        slices = max(1, -(-largest // slice_rows))
+        part = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(slices)).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
+        return _compare(rows.withColumn("slice", part), asking.withColumn("slice", every), k)
+
+    indexed = rows.select("ids", "vector", F.explode(F.array_distinct(buckets("vector"))).alias("bucket"))
     asking = asked.select("query_id", "vector", F.explode(F.array_distinct(visits("vector"))).alias("bucket"))
-    found = settle(_compare(indexed, asking.select("*", every_part), k).distinct(), "neighbours")
+    largest = indexed.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
+    found = settle(compare(indexed, asking, largest).distinct(), "neighbours")
 
-    short = asked.join(
-        found.groupBy("query_id").count().where(F.col("count") >= k), "query_id", "left_anti"
-    ).select("*", F.lit(0).alias("bucket"), every_part)
-    rest = _compare(rows.select("ids", "vector", part, F.lit(0).alias("bucket")), short, k)
+    full = found.groupBy("query_id").count().where(F.col("count") >= k)
+    short = asked.join(full, "query_id", "left_anti").withColumn("bucket", F.lit(0))
+    rest = compare(rows.withColumn("bucket", F.lit(0)), short, rows.count())
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         found.union(rest)
