@@ -17,4 +17,4 @@ expressions, so Catalyst plans the work and the functions chain with
 live in ``ledgerlens.jobs``.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -15,9 +15,14 @@ def fold_case(c: str | Column, upper: bool = True) -> Column:
     return F.upper(_col(c)) if upper else F.lower(_col(c))
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without white space at either end: blanks, tabs and line ends."""
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def merchant_key(c: str | Column) -> Column:
     """Merchant tag compared case- and padding-insensitively: trimmed, upper-cased."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(trimmed(c))
 
 
 def merchant_prefix(c: str | Column) -> Column:

@@ -9,6 +9,7 @@ capture), 5014 (current rule) and 5021 (suggested rule), all for
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +54,14 @@ def wide_capture(
     debit: bool = True,
     credit: bool = True,
 ) -> DataFrame:
-    """Candidate rows of a rule review, saved under the rule id and reused unless refreshed."""
+    """Candidate rows of a rule review, saved under the rule id and reused unless refreshed.
+
+    The name also holds the start date and a digest of the rule's text, so a copy is
+    reused only for the same rule and span.  It does not follow a growing feed.
+    """
     wide = _rule(spark, tables_dir, wide_id)
-    target = workspace(spark, tables_dir, "rules", f"wide_capture_{wide_id}")
+    digest = hashlib.sha1(wide.encode()).hexdigest()[:10]
+    target = workspace(spark, tables_dir, "rules", f"wide_capture_{wide_id}_{start}_{digest}")
     return plan.wide_capture(
         read_table(spark, tables_dir, "card_txns"), wide, start, debit, credit, capture_target=target, refresh=refresh
     )
@@ -238,12 +244,12 @@ def rule_review_report(
     wide_id: int = WIDE_RULE_ID,
     old_id: int = CURRENT_RULE_ID,
     new_id: int = SUGGESTED_RULE_ID,
-    refresh: bool = False,
+    refresh: bool = True,
 ) -> DataFrame:
     """Write the seven-table review of a rule change; return each table's name, path and row count.
 
-    The capture is saved under the wide rule's id (reused unless refreshed)
-    and flagged with both rule results once, so the seven tables read a
+    The capture is built afresh, so the report covers the feed as it is now, and
+    flagged with both rule results once, so the seven tables read a
     small saved table instead of evaluating the regexes seven times.
     """
     folder = workspace(spark, tables_dir, "rules", f"review_{wide_id}_{old_id}_{new_id}")

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import utc_date
+from ledgerlens.functions.text import trimmed
 from ledgerlens.sources.storage import table_exists
 from ledgerlens.sources.tables import CARD_COLUMNS, CARD_TXNS_DDL
 
@@ -39,7 +40,7 @@ ORDER_COLUMNS = ["posted_at", "amount", "description"]
 
 
 def clean_type(col: str = "txn_type") -> Column:
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(trimmed(col))
 
 
 def rejection_reason(type_col: str = "txn_type") -> Column:
@@ -213,9 +214,10 @@ def merge_card_batches(
     ``<folder>/quarantine`` under their posting day) and merged by
     ``txn_id``; ``days_per_commit`` consecutive day batches may share one
     commit.  A commit writes only its batch's rows (see ``BatchLog``).  The
-    commit log records the last committed day, so a rerun resumes after it,
-    neither skipping nor repeating a batch, and a finished run changes
-    nothing when run again.  ``max_commits`` stops early (a planned stop).
+    commit log records every committed day with its row count.  A rerun takes
+    the days that are new or have grown since, so a day that was still loading
+    is merged again; merging a row twice changes nothing, and neither does
+    running a finished merge again.  ``max_commits`` stops early (a planned stop).
 
     The day list is small (one row per posting day) and is the only data
     brought to the driver.
@@ -224,13 +226,13 @@ def merge_card_batches(
     log = BatchLog(spark, folder, compact_every)
     state = log.last()
     staged = raw.withColumn("_day", posting_day())
-    if state is not None:
-        staged = staged.filter(F.col("_day") > F.lit(state["batch"]).cast("date"))
+    done = dict(_extra(state).get("days", {}))
     # Each commit picks its days from the feed; keep the stamped feed for
     # this run instead of re-reading it per commit (a lost block is
     # recomputed from the feed).
     staged = staged.persist()
-    days = [r["_day"] for r in staged.select("_day").distinct().orderBy("_day").collect()]
+    sizes = {r["_day"]: r["count"] for r in staged.groupBy("_day").count().collect()}
+    days = sorted(d for d, n in sizes.items() if done.get(d.isoformat()) != n)
     seq = state["seq"] if state else 0
     groups = [days[i : i + days_per_commit] for i in range(0, len(days), days_per_commit)]
     for n, group in enumerate(groups):
@@ -239,7 +241,8 @@ def merge_card_batches(
         good, bad = split_valid(staged.filter(F.col("_day").isin(group)))
         write_quarantine(bad, f"{folder}/quarantine")
         seq += 1
-        state = log.append(state, seq, group[-1].isoformat(), good.drop("_day"))
+        done |= {d.isoformat(): sizes[d] for d in group}
+        state = log.append(state, seq, group[-1].isoformat(), good.drop("_day"), {"days": done})
     staged.unpersist()
     if state is None:
         return latest_versions(split_valid(raw)[0].limit(0))

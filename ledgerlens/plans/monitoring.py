@@ -103,25 +103,20 @@ def duplicate_load_audit(card: DataFrame, columns: list[str] = CARD_COLUMNS) ->
     )
 
 
-def approx_weekly_users(card: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
+def approx_weekly_users(card: DataFrame, precision: int = 13) -> DataFrame:
     """Exact transactions and approximate distinct members per merchant and week end.
 
-    Members are counted with a HyperLogLog++ sketch; a sketch undercounts
-    tiny sets by a register collision now and then, which is a large
-    relative error for a handful of members.  Groups the sketch puts below
-    ``exact_below`` members are therefore counted exactly, from their own
-    rows only, so large groups keep the cheap sketch and small ones are exact.
+    One aggregation: a sketch per group, which counts small groups exactly and large
+    ones with a standard error of about 1% (``precision`` is the base-2 logarithm of
+    its registers).
     """
-    rows = tagged_rows(card).select("merchant", week_end("txn_date").alias("week_end"), "user_id")
-    keys = ["merchant", "week_end"]
-    sketched = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.approx_count_distinct("user_id", rsd).alias("_sketch"),
-    )
-    small = sketched.filter(F.col("_sketch") < exact_below).select(*keys)
-    exact = rows.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("user_id").alias("_exact"))
-    return sketched.join(exact, keys, "left").select(
-        *keys, "transactions", F.coalesce(F.col("_exact"), F.col("_sketch")).alias("users_approx")
+    return (
+        tagged_rows(card)
+        .groupBy("merchant", week_end("txn_date").alias("week_end"))
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(precision))).alias("users_approx"),
+        )
     )
 
 

@@ -6,6 +6,7 @@ from ledgerlens.sources.storage import (
     overwrite_table,
     overwrite_table_schema,
     read_saved,
+    saved_versions,
     shared_dir,
     workspace,
     write_report,
@@ -20,6 +21,7 @@ __all__ = [
     "overwrite_table_schema",
     "read_saved",
     "read_table",
+    "saved_versions",
     "scan_table",
     "shared_dir",
     "workspace",

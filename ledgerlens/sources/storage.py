@@ -16,6 +16,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -60,45 +62,73 @@ def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
+def saved_versions(spark: SparkSession, target: str) -> list[str]:
+    """Folders of every complete version saved under a path, oldest first.
+
+    The last one is current.  Earlier ones are kept because results that were
+    returned before may still read them; delete those folders when no running
+    job needs them any more.
+    """
+    try:
+        log = spark.read.schema("at BIGINT, folder STRING").json(f"{target.rstrip('/')}/_versions")
+    except AnalysisException:
+        return []
+    return [r.folder for r in log.orderBy("at").collect()]
+
+
+def _save_version(df: DataFrame, target: str, fmt: str) -> DataFrame:
+    """Write ``df`` to a folder of its own, then record that folder as current."""
+    spark, target = df.sparkSession, target.rstrip("/")
+    folder = f"{target}/run-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(folder)
+    record = spark.createDataFrame([(time.time_ns(), folder)], "at BIGINT, folder STRING")
+    record.coalesce(1).write.mode("append").json(f"{target}/_versions")
+    return spark.read.format(fmt).load(folder)
+
+
 def read_saved(spark: SparkSession, target: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Read a saved table back, by path or catalog name."""
-    if _is_path(target):
-        return spark.read.format(fmt).load(target)
-    return spark.table(target)
+    """Read a saved table back, by path or catalog name: its current version."""
+    if not _is_path(target):
+        return spark.table(target)
+    versions = saved_versions(spark, target)
+    return spark.read.format(fmt).load(versions[-1] if versions else target)
 
 
 def overwrite_table(df: DataFrame, target: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Replace a table's rows with ``df`` and return the table read back."""
-    writer = df.write.format(fmt).mode("overwrite")
+    """Replace a table's rows with ``df`` and return the table read back.
+
+    Under a path, each call writes a new version, so results returned earlier
+    stay readable and a write that stops half-way leaves the old version current.
+    """
     if _is_path(target):
-        writer.save(target)
-    else:
-        writer.saveAsTable(target)
+        return _save_version(df, target, fmt)
+    df.write.format(fmt).mode("overwrite").saveAsTable(target)
     return read_saved(df.sparkSession, target, fmt)
 
 
 def overwrite_table_schema(df: DataFrame, target: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Replace a table's rows and its schema; return the table read back.
 
-    A Parquet overwrite replaces the schema already; table formats that keep
-    a schema log (such as Delta) are told to replace it explicitly.
+    A version under a path has its own schema already; catalog formats that keep
+    a schema log (such as Delta) are told to replace it.
     """
-    writer = df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true")
     if _is_path(target):
-        writer.save(target)
-    else:
-        writer.saveAsTable(target)
+        return _save_version(df, target, fmt)
+    df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").saveAsTable(target)
     return read_saved(df.sparkSession, target, fmt)
 
 
 def table_exists(spark: SparkSession, target: str, fmt: str = DEFAULT_FORMAT) -> bool:
     """Whether a completely written table is saved at ``target``.
 
-    For a path, the writer's success marker must be present, so files left
-    by a write that stopped half-way are never taken for a saved table.
+    For a path, a version must be recorded or the writer's success marker be
+    present, so files left by a write that stopped half-way are never taken for
+    a saved table.
     """
     if not _is_path(target):
         return spark.catalog.tableExists(target)
+    if saved_versions(spark, target):
+        return True
     try:
         spark.read.format("text").load(f"{target.rstrip('/')}/_SUCCESS")
     except AnalysisException:
@@ -144,14 +174,16 @@ def has_rows(df: DataFrame) -> bool:
 def write_report(
     tables: dict[str, DataFrame], folder: str, fmt: str = DEFAULT_FORMAT
 ) -> dict[str, str]:
-    """Write each named result table to ``<folder>/<name>`` with a distributed writer.
+    """Write each named result table to ``<folder>/<run>/<name>`` with a distributed writer.
 
+    Every call writes to a new run folder, so earlier reports stay as they are.
     Returns the path of every table written.  Spreadsheet export is left to
     whoever reads the files: nothing passes through the driver.
     """
     paths: dict[str, str] = {}
+    run = f"{folder.rstrip('/')}/run-{uuid.uuid4().hex}"
     for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        df.write.format(fmt).mode("overwrite").save(path)
+        path = f"{run}/{name}"
+        df.write.format(fmt).save(path)
         paths[name] = path
     return paths
