@@ -34,6 +34,10 @@ FALLBACK_MERCHANT = "OTTERLY TACOS"
 FALLBACK_INCLUDE = "OTTERLY"
 FALLBACK_EXCLUDE = "^RECURRING "
 
+# How bank entries name the default merchant, and names that only look like it.
+BANK_INCLUDE = "QUILLMARK|QUILL MARK"
+BANK_EXCLUDE = "QUILLMARKET|EL QUILL"
+
 SCOPED_INSTITUTIONS = ("2", "5")
 FIRST_QUARTER = dt.date(2018, 1, 1)
 LAST_QUARTER = dt.date(2024, 7, 1)
@@ -125,7 +129,7 @@ def dropoff_power_users(
 
     Saves the per-customer activity before thresholds (replacing any prior
     table), falls back to a description rule if the tag finds no rows (the
-    rule defaults to the merchant name itself) and logs the cohort size.
+    rule defaults to the merchant name itself) and saves the cohort's size.
     """
     folder = workspace(spark, tables_dir, "dropoff")
     rule = include_exclude(fallback_include or re.escape(merchant.upper()), fallback_exclude)
@@ -141,10 +145,57 @@ def dropoff_power_users(
         plan.period_activity(rows, good, bad), f"{folder}/activity_{_slug(merchant)}"
     )
     cohort = plan.dropoff_users(activity, thresholds)
-    log.info("drop-off cohort of %s: %d customer and panel pairs", merchant, cohort.count())
+    _report_size(cohort, f"{folder}/cohort_size_{_slug(merchant)}")
     return cohort
 
 
+def _report_size(cohort: DataFrame, target: str) -> None:
+    """Save the number of cohort rows as a one-row table, and log it."""
+    size = overwrite_table(plan.cohort_size(cohort), target).first().users
+    log.info("drop-off cohort: %d rows, saved under %s", size, target)
+
+
+def bank_dropoff_power_users(
+    spark: SparkSession,
+    tables_dir: str,
+    include: str = BANK_INCLUDE,
+    exclude: str | None = BANK_EXCLUDE,
+    good: Period = GOOD,
+    bad: Period = BAD,
+    thresholds: plan.Thresholds = THRESHOLDS,
+) -> DataFrame:
+    """Bank accounts of heavy customers of a merchant whose purchases there fell off.
+
+    Reads both bank deliveries; entries loaded again count once, and spellings of a
+    customer id are one customer.  The merchant is found by its description.  Saves
+    the activity per account before thresholds and the cohort's size.
+    """
+    entries = [
+        read_table(spark, tables_dir, name)
+        .filter(include_exclude(include, exclude))
+        .filter(F.col("txn_date").between(F.lit(min(good.start, bad.start)), F.lit(max(good.end, bad.end))))
+        .dropDuplicates(["entry_id"])
+        for name in ("bank_txns", "bank_purchases")
+    ]
+    rows = entries[0].unionByName(entries[1]).withColumn("customer", F.lower("customer"))
+    folder, name = workspace(spark, tables_dir, "dropoff"), _slug(include)
+    activity = plan.period_activity(rows, good, bad, user_col="customer", extra_keys=["account_id"])
+    cohort = plan.dropoff_users(overwrite_table(activity, f"{folder}/bank_activity_{name}"), thresholds)
+    _report_size(cohort, f"{folder}/bank_cohort_size_{name}")
+    return cohort
+
+
+def quarter_sweep_all_merchants(
+    spark: SparkSession,
+    tables_dir: str,
+    first_quarter: dt.date = FIRST_QUARTER,
+    last_quarter: dt.date = LAST_QUARTER,
+    thresholds: plan.Thresholds = THRESHOLDS,
+) -> DataFrame:
+    """Cohort size of every tagged merchant for every pair of consecutive quarters."""
+    return plan.quarter_sweep_by_merchant(_card(spark, tables_dir), first_quarter, last_quarter, thresholds)
+
+
 def dropoff_cohort_size(
     spark: SparkSession,
     tables_dir: str,
@@ -330,6 +381,46 @@ DROPOFF_QUARTER_SWEEP_SQL = f"""
     ON q.good_start = k.good_start
 """
 
+QUARTER_SWEEP_ALL_MERCHANTS_SQL = f"""
+    WITH q AS (
+      SELECT CAST(g AS DATE) AS good_start
+      FROM generate_series(DATE '2018-01-01', DATE '2024-07-01', INTERVAL 3 MONTH) t(g)),
+    m AS (
+      SELECT upper(primary_merchant) AS merchant, user_id, panel_id, txn_date FROM card_txns
+      WHERE primary_merchant IS NOT NULL AND txn_date BETWEEN DATE '2018-01-01' AND DATE '2024-12-31'),
+    a AS (
+      SELECT merchant, good_start, user_id, panel_id,
+        count(*) FILTER (WHERE txn_date < good_start + INTERVAL 3 MONTH) AS txns_good,
+        count(*) FILTER (WHERE txn_date >= good_start + INTERVAL 3 MONTH) AS txns_bad,
+        count(DISTINCT date_trunc('week', txn_date)) FILTER (WHERE txn_date < good_start + INTERVAL 3 MONTH) AS weeks_good,
+        count(DISTINCT date_trunc('week', txn_date)) FILTER (WHERE txn_date >= good_start + INTERVAL 3 MONTH) AS weeks_bad
+      FROM q JOIN m ON txn_date >= good_start AND txn_date < good_start + INTERVAL 6 MONTH
+      GROUP BY ALL)
+    SELECT n.merchant, q.good_start, CAST(coalesce(k.users, 0) AS BIGINT) AS users
+    FROM (SELECT DISTINCT merchant FROM m) n CROSS JOIN q
+    LEFT JOIN (SELECT merchant, good_start, count(*) AS users FROM a WHERE {_THRESHOLD} GROUP BY ALL) k
+      ON k.merchant = n.merchant AND k.good_start = q.good_start
+"""
+
+BANK_DROPOFF_POWER_USERS_SQL = f"""
+    WITH e AS (
+      SELECT DISTINCT ON (entry_id) * FROM bank_txns
+      UNION ALL BY NAME SELECT DISTINCT ON (entry_id) * FROM bank_purchases),
+    l AS (
+      SELECT lower(customer) AS customer, account_id, amount, date_trunc('week', txn_date) AS week,
+        txn_date <= DATE '2023-06-14' AS good
+      FROM e
+      WHERE regexp_matches(description, 'QUILLMARK|QUILL MARK') AND NOT regexp_matches(description, 'QUILLMARKET|EL QUILL')
+        AND txn_date BETWEEN DATE '2023-01-01' AND DATE '2023-09-30'),
+    a AS (
+      SELECT customer, account_id, count(*) FILTER (WHERE good) AS txns_good, count(*) FILTER (WHERE NOT good) AS txns_bad,
+        count(DISTINCT week) FILTER (WHERE good) AS weeks_good, count(DISTINCT week) FILTER (WHERE NOT good) AS weeks_bad,
+        CAST(sum(amount) FILTER (WHERE good) AS DOUBLE) / nullif(count(amount) FILTER (WHERE good), 0) AS dpt_good,
+        CAST(sum(amount) FILTER (WHERE NOT good) AS DOUBLE) / nullif(count(amount) FILTER (WHERE NOT good), 0) AS dpt_bad
+      FROM l GROUP BY ALL)
+    SELECT * FROM a WHERE {_THRESHOLD}
+"""
+
 DROPOFF_COHORT_HISTORIES_SQL = f"""
     SELECT c.* FROM (SELECT * REPLACE (timezone('UTC', posted_at) AS posted_at) FROM card_txns) c
     WHERE c.txn_date >= DATE '2023-01-01'

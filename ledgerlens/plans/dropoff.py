@@ -239,26 +239,60 @@ def quarter_sweep(
     and one aggregation serves all pairs.  Pairs with no kept customer get 0.
     """
     starts = quarter_pairs(first_quarter, last_quarter)
-    lo, hi = starts[0], starts[-1]
-    q = quarter_start(date_col)
-    tagged = merchant_rows_df.filter(F.col(date_col).isNotNull()).withColumn("_q", q)
+    activity = quarter_activity(merchant_rows_df, starts, [user_col, *extra_keys], date_col)
+    per_pair = dropoff_by_group(activity, "good_start", thresholds)
+    all_pairs = merchant_rows_df.sparkSession.range(1).select(every_pair(starts))
+    return all_pairs.join(per_pair, "good_start", "left").select(
+        "good_start", F.coalesce(F.col("users"), F.lit(0)).cast("bigint").alias("users")
+    )
+
+
+def every_pair(starts: Sequence[dt.date]) -> Column:
+    """One row per quarter pair, as ``good_start``."""
+    return F.explode(F.sequence(F.lit(starts[0]), F.lit(starts[-1]), F.expr("INTERVAL 3 MONTHS"))).alias("good_start")
+
+
+def quarter_activity(
+    rows: DataFrame, starts: Sequence[dt.date], keys: Sequence[str], date_col: str = "txn_date"
+) -> DataFrame:
+    """Activity per quarter pair and ``keys``: each row counts for the pair it ends and the one it begins."""
+    tagged = rows.filter(F.col(date_col).isNotNull()).withColumn("_q", quarter_start(date_col))
     pairs = F.array(
         F.struct(F.col("_q").alias("good_start"), F.lit(GOOD_PERIOD).alias("period_type")),
         F.struct(F.add_months(F.col("_q"), -3).alias("good_start"), F.lit(BAD_PERIOD).alias("period_type")),
     )
     labelled = (
         tagged.select("*", F.inline(pairs))
-        .filter(F.col("good_start").between(F.lit(lo), F.lit(hi)))
+        .filter(F.col("good_start").between(F.lit(starts[0]), F.lit(starts[-1])))
         .withColumn("week_start", week_start(date_col))
     )
-    activity = activity_from_labelled(labelled, ["good_start", user_col, *extra_keys])
-    per_pair = dropoff_by_group(activity, "good_start", thresholds)
-    spark = merchant_rows_df.sparkSession
-    all_pairs = spark.range(1).select(
-        F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 3 MONTHS"))).alias("good_start")
-    )
-    return all_pairs.join(per_pair, "good_start", "left").select(
-        "good_start", F.coalesce(F.col("users"), F.lit(0)).cast("bigint").alias("users")
+    return activity_from_labelled(labelled, ["good_start", *keys])
+
+
+def quarter_sweep_by_merchant(
+    txns: DataFrame,
+    first_quarter: dt.date,
+    last_quarter: dt.date,
+    thresholds: Thresholds = Thresholds(),
+    user_col: str = "user_id",
+    extra_keys: Sequence[str] = ("panel_id",),
+    date_col: str = "txn_date",
+) -> DataFrame:
+    """Cohort size of every tagged merchant for every pair of consecutive quarters.
+
+    ``merchant`` is the upper-cased tag, not trimmed.  Merchants with a row between the
+    first quarter and the one after the last get a row for every pair, 0 if nobody is kept.
+    """
+    starts = quarter_pairs(first_quarter, last_quarter)
+    end = F.add_months(F.lit(last_quarter), 6)
+    rows = txns.filter(
+        F.col("primary_merchant").isNotNull() & (F.col(date_col) >= F.lit(first_quarter)) & (F.col(date_col) < end)
+    ).select(F.upper("primary_merchant").alias("merchant"), user_col, *extra_keys, date_col, "amount")
+    activity = quarter_activity(rows, starts, ["merchant", user_col, *extra_keys], date_col)
+    sizes = activity.groupBy("merchant", "good_start").agg(F.count_if(thresholds.condition()).alias("users"))
+    pairs = rows.select("merchant").distinct().select("merchant", every_pair(starts))
+    return pairs.join(sizes, ["merchant", "good_start"], "left").select(
+        "merchant", "good_start", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")
     )
 
 

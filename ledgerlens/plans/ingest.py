@@ -17,8 +17,8 @@ restarts safe.
 Plan shape.  The version choice is one aggregation keyed by ``txn_id``
 taking the maximum of a struct ordered (posted_at, amount, description,
 rest).  Spark runs it as a sort-based aggregation (struct buffers cannot be
-hash-aggregated), with partial aggregation before the shuffle, so exact
-repeats collapse before they are exchanged.
+hash-aggregated); few ids repeat, so the rows are dealt by id first and sorted
+once, not before and after the exchange.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def latest_versions(good: DataFrame, columns: Sequence[str] = CARD_COLUMNS) -> D
     """
     rest = [c for c in columns if c not in ("txn_id", *ORDER_COLUMNS)]
     order = [*ORDER_COLUMNS, *rest]
-    best = good.groupBy("txn_id").agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_v"))
+    best = good.repartition("txn_id").groupBy("txn_id").agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_v"))
     return best.select("txn_id", *[F.col(f"_v.{c}").alias(c) for c in order]).select(*columns)
 
 

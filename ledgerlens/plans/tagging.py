@@ -1,26 +1,23 @@
 """Suggesting merchant tags for untagged card transactions.
 
-A multinomial naive Bayes model over description tokens, trained and
-applied entirely with DataFrame operations:
-
-* tokens are the runs of letters of the upper-cased description (so
-  ``GRUBRIDE*QUILLMARK`` gives ``GRUBRIDE`` and ``QUILLMARK`` and a glued
-  ``KESTOVAFUEL`` stays one token), plus one token for the amount's
-  order of magnitude;
-* training counts, per (token, label), the tagged rows holding the token;
-* a row's score for a label is ``log(rows of label) + sum over its known
-  tokens of log((count + 1) / (tokens of label + vocabulary))``.  Only labels
-  that share at least one token with the row are scored; a row sharing no
-  token with any label gets no suggestion.
-
-Rows with equal description and amount token get equal suggestions, so the
-model scores each distinct pair once and joins the result back to the rows.
-The (token, label) table is broadcast only when a bounded count shows it is
-small; otherwise the join shuffles and adaptive execution splits hot tokens.
+Spark's own complement naive Bayes classifier over the words of a description.
+Words are runs of letters or digits of the upper-cased text; a long word also counts
+under its first letters, so that ``QUILLMARKBURRITO`` shares evidence with
+``QUILLMARK``.  The classifier weighs how rarely the *other* merchants use a word,
+which keeps merchants with few rows from losing to those with many.
+
+Scoring needs no shuffle: the model is a table of words by merchants, at most
+``most_words`` by ``most_labels``, that every task holds.  A description without any
+word seen in training gets no suggestion.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,28 +25,20 @@ from ledgerlens.functions.text import merchant_key
 from ledgerlens.operators.partitioning import spread
 from ledgerlens.sources.storage import cut_lineage
 
+STEMS = (5, 8)
 
-ROW_TOKEN = "#ROW"
 
-
-def amount_token(amount: str | Column = "amount") -> Column:
-    """Token for the amount's order of magnitude (``#AMOUNT?`` when the amount is null)."""
-    a = F.col(amount) if isinstance(amount, str) else amount
-    magnitude = F.concat(F.lit("#AMOUNT"), F.floor(F.log10(F.abs(a.cast("double")) + F.lit(1.0))).cast("string"))
-    return F.coalesce(magnitude, F.lit("#AMOUNT?"))
-
-
-def description_tokens(text: str | Column = "description", amount: str | Column = "amount") -> Column:
-    """Distinct letter-run tokens of the upper-cased text and an amount-magnitude token."""
+def description_words(text: str | Column = "description") -> Column:
+    """Distinct words of the upper-cased text and the beginnings of long ones."""
     t = F.col(text) if isinstance(text, str) else text
-    words = F.split(F.trim(F.regexp_replace(F.upper(t), r"[^\p{L}]+", " ")), " ")
-    words = F.filter(words, lambda w: F.length(w) >= 2)
-    return F.array_distinct(F.concat(words, F.array(amount_token(amount))))
+    words = F.regexp_extract_all(F.upper(t), F.lit(r"\p{L}+|\p{N}+"), F.lit(0))
+    stems = [_stems(words, n) for n in STEMS]
+    return F.coalesce(F.array_distinct(F.concat(words, *stems)), F.array().cast("array<string>"))
 
 
-def row_key(text: str = "description", amount: str = "amount") -> Column:
-    """Rows with equal description and amount token get equal suggestions; this keys them."""
-    return F.xxhash64(F.col(text), amount_token(amount))
+def _stems(words: Column, letters: int) -> Column:
+    long = F.filter(words, lambda w: F.length(w) >= letters)
+    return F.transform(long, lambda w: F.concat(w.substr(1, letters), F.lit("~")))
 
 
 def held_out(txn_id: str = "txn_id") -> Column:
@@ -57,97 +46,55 @@ def held_out(txn_id: str = "txn_id") -> Column:
     return F.md5(F.col(txn_id).cast("string")).endswith("0")
 
 
-def _bounded(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+def fit(card: DataFrame, most_words: int = 1 << 17, most_labels: int = 10_000) -> PipelineModel | None:
+    """Train on tagged rows that are not held out; None without any such row.
 
-
-def train(labelled: DataFrame, label_col: str = "label", broadcast_limit: int = 500_000) -> tuple[DataFrame, DataFrame]:
-    """Token evidence and label weights from rows with ``tokens`` and a label.
-
-    Returns ``(evidence, labels)``: evidence holds ``(token, label, excess)``
-    with ``excess = log(count + 1)``; labels holds ``(label, prior, per_token)``
-    with ``prior = log(rows)`` and ``per_token = -log(tokens + vocabulary)``.
-    One aggregation counts (token, label) pairs; a marker token present in
-    every row counts the rows per label in the same pass.  The counts are
-    checkpointed, so the size checks and the vocabulary count read the
-    small saved model instead of re-running training.
+    Labels are trimmed, upper-cased tags.  Of more than ``most_words`` different words
+    the most frequent are used; words of a single row are left out.  The words are
+    saved once, because each part of the model reads them.
     """
-    tokens = F.concat(F.col("tokens"), F.array(F.lit(ROW_TOKEN)))
-    pairs = labelled.select(F.col(label_col).alias("label"), F.explode(tokens).alias("token"))
-    counts = cut_lineage(pairs.groupBy("token", "label").agg(F.count(F.lit(1)).alias("n")))
-    is_row = F.col("token") == ROW_TOKEN
-    vocabulary = counts.filter(~is_row).select("token").distinct().count()
-    per_label = counts.groupBy("label").agg(
-        F.sum(F.when(is_row, F.col("n"))).alias("rows"),
-        F.sum(F.when(~is_row, F.col("n"))).alias("token_total"),
-    )
-    labels = per_label.select(
-        "label",
-        F.log(F.col("rows").cast("double")).alias("prior"),
-        (-F.log(F.col("token_total").cast("double") + F.lit(float(vocabulary)))).alias("per_token"),
-    )
-    evidence = counts.filter(~is_row).select("token", "label", F.log1p(F.col("n").cast("double")).alias("excess"))
-    return _bounded(evidence, broadcast_limit), _bounded(labels, broadcast_limit)
-
-
-def suggest(keys: DataFrame, evidence: DataFrame, labels: DataFrame) -> DataFrame:
-    """Best label per row of ``keys`` (columns ``key`` and ``tokens``); rows without shared tokens are absent."""
-    matched = keys.select("key", F.explode("tokens").alias("token")).join(evidence, "token")
-    known = matched.groupBy("key").agg(F.count_distinct("token").alias("known"))
-    per_label = matched.groupBy("key", "label").agg(F.sum("excess").alias("evidence"))
-    scored = (
-        per_label.join(known, "key")
-        .join(labels, "label")
-        .withColumn("score", F.col("prior") + F.col("known") * F.col("per_token") + F.col("evidence"))
-    )
-    best = scored.groupBy("key").agg(F.max(F.struct("score", "label")).alias("_best"))
-    return best.select("key", F.col("_best.label").alias("suggested_merchant"))
-
-
-def _rows(card: DataFrame) -> DataFrame:
-    narrow = spread(card.select("txn_id", "description", "amount", "primary_merchant"))
-    return narrow.withColumn("key", row_key())
-
-
-def fit(card: DataFrame, broadcast_limit: int = 500_000) -> tuple[DataFrame, DataFrame]:
-    """Train on tagged rows that are not held out; labels are trimmed, upper-cased tags."""
-    tagged = _rows(card).filter(F.col("primary_merchant").isNotNull())
-    training = tagged.filter(~held_out()).select(
-        merchant_key("primary_merchant").alias("label"), description_tokens().alias("tokens")
+    tagged = card.where(F.col("primary_merchant").isNotNull() & ~held_out()).select("description", "primary_merchant")
+    training = cut_lineage(
+        spread(tagged).select(merchant_key("primary_merchant").alias("label"), description_words().alias("words"))
     )
-    return train(training, broadcast_limit=broadcast_limit)
-
-
-def apply_model(rows: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """``rows`` (from ``_rows``) with ``suggested_merchant``; equal keys are scored once.
-
-    Only one row per key is tokenized and scored; the suggestions are then
-    joined back to every row by key.
-    """
-    keys = rows.select("key", "description", "amount").dropDuplicates(["key"])
-    best = suggest(keys.select("key", description_tokens().alias("tokens")), *model)
-    return rows.join(best, "key", "left")
-
-
-def suggest_merchant_tags(card: DataFrame, broadcast_limit: int = 500_000) -> DataFrame:
-    """One row per untagged card row (repeats kept): ``txn_id``, ``description``, ``suggested_merchant``.
-
-    The suggestion is null when no label shares a token with the row.
-    """
-    model = fit(card, broadcast_limit)
-    untagged = _rows(card).filter(F.col("primary_merchant").isNull())
-    return apply_model(untagged, model).select("txn_id", "description", "suggested_merchant")
-
-
-def holdout_suggestions(card: DataFrame, broadcast_limit: int = 500_000) -> DataFrame:
+    labels = training.select("label").distinct().limit(most_labels + 1).count()
+    if labels > most_labels:
+        raise ValueError(f"more than {most_labels} merchants: raise most_labels")
+    if not labels:
+        return None
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCol="label", outputCol="class", handleInvalid="keep"),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=most_words, minDF=2, binary=True),
+            NaiveBayes(labelCol="class", modelType="complement", smoothing=0.1),
+        ]
+    ).fit(training)
+
+
+def apply_model(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """``rows`` with ``suggested_merchant``, null where no word was seen in training."""
+    if model is None:
+        return rows.withColumn("suggested_merchant", F.lit(None).cast("string"))
+    indexer, vectorizer, classifier = model.stages
+    scored = classifier.transform(vectorizer.transform(spread(rows).withColumn("words", description_words())))
+    nothing = classifier.predictRaw(Vectors.sparse(classifier.numFeatures, {})).toArray().tolist()
+    known = vector_to_array("rawPrediction") != F.array(*map(F.lit, nothing))
+    label = F.get(F.array(*map(F.lit, indexer.labels)), F.col("prediction").cast("int"))
+    return scored.withColumn("suggested_merchant", F.when(known, label)).select(*rows.columns, "suggested_merchant")
+
+
+def suggest_merchant_tags(card: DataFrame) -> DataFrame:
+    """One row per untagged card row (repeats kept): ``txn_id``, ``description``, ``suggested_merchant``."""
+    untagged = card.where(F.col("primary_merchant").isNull()).select("txn_id", "description")
+    return apply_model(untagged, fit(card))
+
+
+def holdout_suggestions(card: DataFrame) -> DataFrame:
     """Held-out tagged rows with their ``label`` and the model's ``suggested_merchant``."""
-    model = fit(card, broadcast_limit)
-    holdout = (
-        _rows(card)
-        .filter(F.col("primary_merchant").isNotNull() & held_out())
-        .withColumn("label", merchant_key("primary_merchant"))
+    holdout = card.where(F.col("primary_merchant").isNotNull() & held_out()).select(
+        "txn_id", "description", merchant_key("primary_merchant").alias("label")
     )
-    return apply_model(holdout, model).select("txn_id", "label", "suggested_merchant")
+    return apply_model(holdout, fit(card)).select("txn_id", "label", "suggested_merchant")
 
 
 def suggestion_quality(holdout: DataFrame) -> DataFrame:
@@ -157,5 +104,3 @@ def suggestion_quality(holdout: DataFrame) -> DataFrame:
         (F.count_if(F.col("suggested_merchant").isNotNull()) / F.count(F.lit(1))).alias("coverage"),
         F.count(F.lit(1)).alias("rows"),
     )
-
-

@@ -36,6 +36,7 @@ PANELS_DDL = (
 SCHEMAS: dict[str, str] = {
     "card_txns": CARD_TXNS_DDL,
     "bank_txns": BANK_TXNS_DDL,
+    "bank_purchases": BANK_TXNS_DDL,
     "corporate_tagged": TAGGED_DDL,
     "brand_tagged": TAGGED_DDL,
     "tag_rules": TAG_RULES_DDL,

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["card_txns", "bank_txns", "corporate_tagged", "brand_tagged", "tag_rules", "panels"]
+TABLES = ["card_txns", "bank_txns", "bank_purchases", "corporate_tagged", "brand_tagged", "tag_rules", "panels"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -25,6 +25,8 @@ CASES = {
         dropoff.PERIOD_ACTIVITY_ALL_MERCHANTS_SQL,
     ),
     "dropoff_all_merchants": (dropoff.dropoff_all_merchants, dropoff.DROPOFF_ALL_MERCHANTS_SQL),
+    "quarter_sweep_all_merchants": (dropoff.quarter_sweep_all_merchants, dropoff.QUARTER_SWEEP_ALL_MERCHANTS_SQL),
+    "bank_dropoff_power_users": (dropoff.bank_dropoff_power_users, dropoff.BANK_DROPOFF_POWER_USERS_SQL),
     "dropoff_quarter_sweep": (dropoff.dropoff_quarter_sweep, dropoff.DROPOFF_QUARTER_SWEEP_SQL),
     "dropoff_cohort_histories": (dropoff.dropoff_cohort_histories, dropoff.DROPOFF_COHORT_HISTORIES_SQL),
 }

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import merchant_key
 from ledgerlens.jobs import tagging
-from ledgerlens.plans.tagging import description_tokens
+from ledgerlens.plans.tagging import apply_model, description_words, fit
 from ledgerlens.sources.tables import read_table
 
 
-def test_held_out_accuracy_and_coverage(spark, sf001):
-    quality = tagging.suggestion_quality(spark, sf001).collect()[0]
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_held_out_accuracy_and_coverage(spark, data_dir, size):
+    quality = tagging.suggestion_quality(spark, f"{data_dir}/{size}").collect()[0]
     assert quality.rows > 0
     assert quality.accuracy >= 0.90
     assert quality.coverage >= 0.95
@@ -30,9 +32,12 @@ def test_one_suggestion_per_untagged_row(spark, sf001):
     assert suggested <= labels
 
 
-def test_tokens_split_on_non_letters_and_keep_glued_names(spark):
+def test_words_and_unknown_texts(spark, sf001):
     # Made-up descriptors.
-    df = spark.createDataFrame([("GRUBRIDE*Quillmark 1234 x", 12.5), ("kestovafuel #9", None)], "d string, a double")
-    got = [sorted(r.t) for r in df.select(description_tokens("d", "a").alias("t")).collect()]
-    assert got[0] == sorted(["GRUBRIDE", "QUILLMARK", "#AMOUNT1"])
-    assert got[1] == sorted(["KESTOVAFUEL", "#AMOUNT?"])
+    df = spark.createDataFrame([("GRUBRIDE*Quillmark 12 x",), (None,)], "description string")
+    got = [sorted(r.t) for r in df.select(description_words().alias("t")).collect()]
+    assert got == [sorted(["GRUBRIDE", "QUILLMARK", "12", "X", "GRUBR~", "QUILL~", "GRUBRIDE~", "QUILLMAR~"]), []]
+    unknown = spark.createDataFrame([("ŻŻŻ",), (None,), ("",)], "description string")
+    model = fit(read_table(spark, sf001, "card_txns"))
+    assert apply_model(unknown, model).where("suggested_merchant IS NOT NULL").count() == 0
+    assert apply_model(unknown, fit(read_table(spark, sf001, "card_txns").limit(0))).count() == 3
