@@ -210,7 +210,7 @@ def group_near_copies(
     classes = prints.join(connected_components(links), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
-    return marked.join(classes, "fingerprint")
+    return marked.join(classes, "fingerprint", "left")
 
 
 def keep_first_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
