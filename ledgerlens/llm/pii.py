@@ -239,7 +239,10 @@ def personal_data(text: str, field: RandomField, least: float = 0.9) -> Column:
         beliefs = field.beliefs(graph)
         for node in np.flatnonzero((graph.labels == 0) & (beliefs[:, 1:].max(1, initial=0) >= least)):
             doc, start, end = graph.places[node]
-            added[known[doc]].append((int(beliefs[node, 1:].argmax()), start, end))
+            kind, own = int(beliefs[node, 1:].argmax()), added[known[doc]]
+            if own and own[-1][0] == kind and whole[known[doc]][own[-1][2] : start] == " ":
+                start = own.pop()[1]
+            own.append((kind, start, end))
         name = lambda rows: [{"kind": KINDS[k], "start": a, "end": b} for k, a, b in sorted(rows)]
         return pd.DataFrame({"base": [name(x) for x in spans], "added": [name(x) for x in added]})
 
