@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_FORMAT = "parquet"
 
@@ -81,8 +82,8 @@ def _save_version(df: DataFrame, target: str, fmt: str) -> DataFrame:
     spark, target = df.sparkSession, target.rstrip("/")
     folder = f"{target}/run-{uuid.uuid4().hex}"
     df.write.format(fmt).save(folder)
-    record = spark.createDataFrame([(time.time_ns(), folder)], "at BIGINT, folder STRING")
-    record.coalesce(1).write.mode("append").json(f"{target}/_versions")
+    record = spark.range(0, 1, 1, 1).select(F.lit(time.time_ns()).alias("at"), F.lit(folder).alias("folder"))
+    record.write.mode("append").json(f"{target}/_versions")
     return spark.read.format(fmt).load(folder)
 
 
