@@ -28,11 +28,14 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NODE = re.compile(r"\S*?[0-9@]\S*")
-_EDGES = re.compile(r"^[^\w+(]+|[^\w)]+$")
+_NODE = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+_HEAD = re.compile(r"^[^\w+(]+")
+_TAIL = re.compile(r"(?<![^\w)])[^\w)]+$")
 _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 FEATURES = 1 << 12
+#: Characters whose nodes are held in memory together; a longer text is held alone.
+BLOCK = 200_000
 TURNS = 8
 
 
@@ -103,7 +106,7 @@ def build_graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Gr
         last: dict[str, int] = {}
         first, by_start, at = len(places), sorted(known, key=lambda s: s[1]), 0
         for m in _NODE.finditer(text):
-            word = _EDGES.sub("", m[0])
+            word = _TAIL.sub("", _HEAD.sub("", m[0]))
             if not word:
                 continue
             start = m.start() + m[0].index(word)
@@ -220,6 +223,22 @@ def train_field(docs: DataFrame, key: str, text: str, most_documents: int = 4000
     return fit_field(features, *(rows[c].to_numpy() for c in ("near", "alike", "label")))
 
 
+def added_spans(
+    texts: list[str], spans: list[list[tuple[int, int, int]]], field: RandomField, least: float
+) -> list[list[tuple[int, int, int]]]:
+    """Items of each text that the field finds besides the pattern ``spans``."""
+    graph = build_graph(texts, spans)
+    added: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+    beliefs = field.beliefs(graph)
+    for node in np.flatnonzero((graph.labels == 0) & (beliefs[:, 1:].max(1, initial=0) >= least)):
+        doc, start, end = graph.places[node]
+        kind, own = int(beliefs[node, 1:].argmax()), added[doc]
+        if own and own[-1][0] == kind and texts[doc][own[-1][2] : start] == " ":
+            start = own.pop()[1]
+        own.append((kind, start, end))
+    return added
+
+
 def personal_data(text: str, field: RandomField, least: float = 0.9) -> Column:
     """Struct column with ``base`` (pattern spans) and ``added`` (found by the field).
 
@@ -233,16 +252,10 @@ def personal_data(text: str, field: RandomField, least: float = 0.9) -> Column:
     def found(texts: pd.Series) -> pd.DataFrame:
         whole = [x or "" for x in texts]
         spans = [pattern_spans(x) if "@" in x or _DIGIT.search(x) else [] for x in whole]
-        known = [i for i, s in enumerate(spans) if s]
-        graph = build_graph([whole[i] for i in known], [spans[i] for i in known])
-        added: list[list[tuple[int, int, int]]] = [[] for _ in whole]
-        beliefs = field.beliefs(graph)
-        for node in np.flatnonzero((graph.labels == 0) & (beliefs[:, 1:].max(1, initial=0) >= least)):
-            doc, start, end = graph.places[node]
-            kind, own = int(beliefs[node, 1:].argmax()), added[known[doc]]
-            if own and own[-1][0] == kind and whole[known[doc]][own[-1][2] : start] == " ":
-                start = own.pop()[1]
-            own.append((kind, start, end))
+        added: list[list[tuple[int, int, int]]] = []
+        ends = np.cumsum([len(x) for x in whole]) // BLOCK
+        for part in np.split(np.arange(len(whole)), np.flatnonzero(np.diff(ends)) + 1):
+            added += added_spans([whole[i] for i in part], [spans[i] for i in part], field, least)
         name = lambda rows: [{"kind": KINDS[k], "start": a, "end": b} for k, a, b in sorted(rows)]
         return pd.DataFrame({"base": [name(x) for x in spans], "added": [name(x) for x in added]})
 
@@ -252,8 +265,8 @@ def personal_data(text: str, field: RandomField, least: float = 0.9) -> Column:
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``personal_data`` to every document; null and empty texts have none.
 
-    The field is fitted to these documents first.  It looks only at documents in
-    which a pattern has found something, because its labels spread from there.
+    The field is fitted to these documents first.  It looks at every document, so an
+    item in a loose form is also found where no pattern finds anything.
     """
     field = train_field(docs, key, text)
     return docs.withColumn("personal_data", personal_data(text, field))

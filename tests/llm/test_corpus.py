@@ -263,6 +263,16 @@ def test_personal_data_patterns_and_repeats(spark, empty):
     assert pii.find_personal_data(empty).count() == 0
 
 
+def test_loosely_written_number_is_found_without_any_pattern(spark):
+    # Made-up numbers.
+    rows = [(i, f"call +1 (212) 555-{i:04d} now, order {i} of 12 is in room {i % 7}") for i in range(200)]
+    rows += [(200, "call (212) 555-0199 now"), (201, "order 7 of 12 is in room 3")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.personal_data for r in pii.find_personal_data(table).where("doc_id >= 200").collect()}
+    assert found[200].base == [] and [(s.kind, s.start, s.end) for s in found[200].added] == [("phone", 5, 19)]
+    assert found[201].base == found[201].added == []
+
+
 def test_quality_on_held_out_labels(spark, sf001, docs, empty):
     scored = quality.scored_documents(spark, sf001)
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
