@@ -124,7 +124,6 @@ def _keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     {
                         "key": (k << 56) | (one[row, i] << 28) | two[row, j],
                         "fingerprint": part["fingerprint"].to_numpy()[row],
-                        "node": part["node"].to_numpy()[row],
                     }
                 )
 
@@ -167,8 +166,8 @@ def _compared(bits: int):
 
 
 def _links(rows: pd.DataFrame, bits: int) -> pd.DataFrame:
-    keys, nodes = rows["key"].to_numpy(), rows["node"].to_numpy()
-    prints = rows["fingerprint"].to_numpy().view(np.uint64)
+    keys, nodes = rows["key"].to_numpy(), rows["fingerprint"].to_numpy()
+    prints = nodes.view(np.uint64)
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
     sizes = np.diff(np.r_[starts, len(keys)])
     a, b = [], []
@@ -183,45 +182,96 @@ def _links(rows: pd.DataFrame, bits: int) -> pd.DataFrame:
     return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
 
 
+def _with_component(rows: DataFrame, bits: int) -> DataFrame:
+    """Add ``component``, the smallest fingerprint in reach, to saved rows with a ``fingerprint``.
+
+    Fingerprints differing in at most ``bits`` bits are linked, and links carry on.
+    Equal ones enter the search once, so exact copies cost nothing there.
+    """
+    if not 0 <= bits <= MOST_BITS:
+        raise ValueError(f"bits must be between 0 and {MOST_BITS}")
+    links = (
+        rows.select("fingerprint")
+        .distinct()
+        .mapInPandas(_keyed, "key long, fingerprint long")
+        .repartition("key")
+        .sortWithinPartitions("key")
+        .mapInPandas(_compared(bits), "a long, b long")
+    )
+    linked = connected_components(links).withColumnRenamed("node", "fingerprint")
+    return rows.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def group_near_copies(
     docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, bits: int = MOST_BITS
 ) -> DataFrame:
     """Add ``fingerprint`` (long) and ``component_id``, the smallest key in reach.
 
     Documents are linked when their fingerprints differ in at most ``bits`` bits (3
-    at most), and links carry on.  Equal fingerprints enter the search once, under
-    their smallest key, so exact copies cost nothing there.  Null and empty texts
-    have fingerprint 0 and are grouped like any other; a null key takes part under
-    the other keys of its group.  Existing columns with these names are replaced.
+    at most), and links carry on.  Null and empty texts have fingerprint 0 and are
+    grouped like any other.  Keys only name the groups: a document with a null key
+    takes part, and different texts under one key are not linked by it.  A group
+    without any key has a null name.  Existing columns with these names are replaced.
     """
-    if not 0 <= bits <= MOST_BITS:
-        raise ValueError(f"bits must be between 0 and {MOST_BITS}")
     marked = docs.drop("fingerprint", "component_id").withColumn("fingerprint", fingerprint(text, words))
     prints = settle(
-        marked.groupBy("fingerprint").agg(F.min(F.col(key).cast("long")).alias("node")), "fingerprints"
+        marked.groupBy("fingerprint").agg(F.min(F.col(key).cast("long")).alias("least")), "fingerprints"
     )
-    links = (
-        prints.where("node IS NOT NULL")
-        .mapInPandas(_keyed, "key long, fingerprint long, node long")
-        .repartition("key")
-        .sortWithinPartitions("key")
-        .mapInPandas(_compared(bits), "a long, b long")
+    members = _with_component(prints, bits)
+    shared = settle(
+        members.groupBy("component")
+        .agg(F.min("least").alias("component_id"), F.count(F.lit(1)).alias("prints"))
+        .where("prints > 1")
+        .drop("prints"),
+        "groups",
     )
-    classes = prints.join(connected_components(links), "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    names = members.join(shared, "component", "left").select(
+        "fingerprint", F.coalesce("component_id", "least").alias("component_id")
     )
-    return marked.join(classes, "fingerprint", "left")
+    return marked.join(names, "fingerprint", "left")
 
 
-def keep_first_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest key.
+def keep_first_copies(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, bits: int = MOST_BITS
+) -> DataFrame:
+    """One row of each group of near copies: the one with the smallest key.
 
-    Rows with a null key stay.  Rows that share a key are one document and stay or
-    go together.  Settings as in ``group_near_copies``.
+    Null keys come last.  Rows are told apart by key and text, so that different
+    texts under one key stay or go on their own, and of rows equal in both one
+    stays.  Settings as in ``group_near_copies``.
     """
-    groups = group_near_copies(docs.select(key, text), key, text, **settings)
-    dropped = groups.where(F.col("component_id") < F.col(key)).select(key).distinct()
-    return docs.join(dropped, key, "left_anti")
+    digest = F.xxhash64(F.col(text))
+    rows = settle(
+        docs.select(F.col(key).alias("_key"), digest.alias("_digest"), fingerprint(text, words).alias("fingerprint"))
+        .groupBy("_key", "_digest", "fingerprint")
+        .agg(F.count(F.lit(1)).alias("times")),
+        "rows",
+    )
+    least = F.min(F.struct(F.col("_key").isNull().alias("last"), "_key", "_digest")).alias("least")
+    first = settle(
+        _with_component(rows, bits)
+        .groupBy("component")
+        .agg(least)
+        .select(F.col("least._key").alias("first_key"), F.col("least._digest").alias("first_digest")),
+        "first-copies",
+    )
+    is_first = F.col("_key").eqNullSafe(F.col("first_key")) & (F.col("_digest") == F.col("first_digest"))
+    others = settle(
+        rows.join(first, is_first, "left")
+        .withColumn("stays", F.col("first_digest").isNotNull())
+        .where("times > 1 OR NOT stays")
+        .select("_key", "_digest", "stays"),
+        "other-copies",
+    )
+    same = F.col(key).eqNullSafe(F.col("_key")) & (digest == F.col("_digest"))
+    row = F.struct(*docs.columns)
+    repeated = (
+        docs.join(others.where("stays"), same, "left_semi")
+        .groupBy(F.col(key).alias("_key"), digest.alias("_digest"))
+        .agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
+        .select("row.*")
+    )
+    return docs.join(others, same, "left_anti").union(repeated)
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,6 +159,25 @@ def test_near_copies_are_grouped(docs, texts, empty):
     assert simhash.group_near_copies(empty).count() == 0
 
 
+def test_one_copy_stays_with_repeated_and_null_keys(spark):
+    # Made-up words.
+    words = [f"w{i}" for i in range(300)]
+    changed = (" ".join([*words[:i], "other", *words[i + 1 :]]) for i in range(300))
+    first = " ".join(words)
+    bits = lambda x: (simhash.shingle_fingerprint(first) ^ simhash.shingle_fingerprint(x)) % (1 << 64)
+    near = next(x for x in changed if 1 <= bits(x).bit_count() <= 3)
+    clean, loaded_twice, unnamed = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
+    rows = [(1, first), (5, near), (5, clean), (7, loaded_twice), (7, loaded_twice)]
+    rows += [(None, unnamed), (None, unnamed), (None, near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_first_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (5, clean), (7, loaded_twice), (None, unnamed)], key=str)
+    groups = {(r.doc_id, r.text): r.component_id for r in simhash.group_near_copies(docs).collect()}
+    assert groups[5, near] == groups[None, near] == 1 and groups[5, clean] == 5
+    without = docs.where("doc_id IS NULL").union(spark.createDataFrame([(None, first)], docs.schema))
+    assert simhash.keep_first_copies(without).count() == 2
+
+
 def test_prints_three_bits_apart_share_two_segment_keys():
     rng = np.random.default_rng(0)
     for _ in range(300):
