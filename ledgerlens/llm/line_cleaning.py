@@ -10,13 +10,15 @@ rejected.  Everything is one projection over the scan: no shuffle, no Python wor
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.sources import read_table
 
-BLANKS = r"[\x20\x09-\x0D]+"
+BLANKS = "\t\n\x0b\f\r "
 SYMBOLS = r"[#*$%&|<>]"
 
 # Symbols and doubled marks that prose uses rarely.
@@ -32,7 +34,8 @@ NOTICES = (
     "released under",
     "copyright",
     "©",
-    "terms of (use|service)",
+    "terms of use",
+    "terms of service",
     "privacy policy",
     "cookie",
     "subscribe to",
@@ -49,59 +52,52 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words_of(text: Column) -> Column:
     """Array of the words between blanks."""
-    return F.array_remove(F.split(text, BLANKS), "")
-
-
-def word_total(text: Column) -> Column:
-    return F.size(words_of(text)).cast("long")
+    for blank in BLANKS[:-1]:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def repeated_words(words: Column) -> Column:
     """Words inside a run of three words that the array holds more than once.
 
-    Runs are compared by 64-bit hashes within one text.  Only a text that repeats a
-    run sorts them.
+    Runs are compared by 64-bit hashes within one text.  Only runs whose hash occurs
+    again are placed, so a text without repetition costs one look at each word.
     """
 
-    def run(i: Column) -> Column:
-        return F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-
-    runs = F.when(F.size(words) < 3, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0))), run)
-    )
-
-    def covered(found: Column) -> Column:
-        placed = F.array_sort(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    def covered(runs: Column) -> Column:
+        placed = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
         def twins(ordered: Column) -> Column:
             same = lambda x, at: F.coalesce(F.get(ordered, at)["h"] == x["h"], F.lit(False))
             return F.filter(ordered, lambda x, at: same(x, at - 1) | same(x, at + 1))
 
         inside = F.transform(_bind(placed, twins), lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2))
-        return F.when(F.size(F.array_distinct(found)) == F.size(found), F.lit(0)).otherwise(
+        return F.when(F.size(F.array_distinct(runs)) == F.size(runs), F.lit(0)).otherwise(
             F.size(F.array_distinct(F.flatten(inside)))
         )
 
-    return _bind(runs, covered).cast("long")
+    def runs(w: Column) -> Column:
+        every = F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
+        return F.slice(every, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0)))
+
+    return _bind(words, lambda w: _bind(runs(w), covered)).cast("long")
 
 
 def repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     return _bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long")
 
 
 def line_fails(line: Column, noise: float, separators: float, notice_words: int) -> Column:
     """Whether a line breaks the punctuation, the navigation or the boilerplate rule."""
-
-    def judged(words: Column) -> Column:
-        return (
-            (F.regexp_count(line, F.lit(NOISE)) > words * noise)
-            | (F.regexp_count(line, F.lit(SEPARATORS)) > words * separators)
-            | ((words <= notice_words) & line.rlike("(?i)" + "|".join(NOTICES)))
-        )
-
-    return _bind(F.size(words_of(line)), judged)
+    words = F.size(words_of(line))
+    marked = line.rlike(f"{NOISE}|{SEPARATORS}") & (
+        (F.regexp_count(line, F.lit(NOISE)) > words * noise)
+        | (F.regexp_count(line, F.lit(SEPARATORS)) > words * separators)
+    )
+    notice = _bind(F.lower(line), lambda low: reduce(or_, [low.contains(n) for n in NOTICES]))
+    return marked | (notice & (words <= notice_words))
 
 
 def clean_lines(
@@ -120,14 +116,24 @@ def clean_lines(
     stays null and, like an empty one, loses nothing.  Every row is judged by
     itself, repeated ones too.  Existing columns with these names are replaced.
     """
-    passing = F.filter(
-        F.split(F.col(text), "\n"), lambda line: ~line_fails(line, noise, separators, notice_words)
+    judged = F.transform(
+        F.split(F.col(text), "\n"),
+        lambda line: F.struct(line.alias("line"), line_fails(line, noise, separators, notice_words).alias("fails")),
     )
-    every, left = (F.coalesce(word_total(c), F.lit(0)) for c in (F.col(text), F.col("clean_text")))
+
+    def verdict(lines: Column) -> Column:
+        left, lost = (
+            F.array_join(F.transform(F.filter(lines, rule), lambda x: x["line"]), "\n")
+            for rule in (lambda x: ~x["fails"], lambda x: x["fails"])
+        )
+        return F.struct(left.alias("left"), F.size(words_of(lost)).cast("long").alias("lost"))
+
+    result = _bind(judged, verdict)
+    lost = F.coalesce(F.col("clean_text.lost"), F.lit(0))
     return (
-        docs.withColumn("clean_text", F.array_join(passing, "\n"))
-        .withColumn("lost_words", F.when(F.col(text).isNull(), F.lit(0)).otherwise(every - left).cast("long"))
-        .withColumn("kept", F.col("lost_words") <= every * most_lost)
+        docs.withColumn("clean_text", result)
+        .withColumns({"lost_words": lost, "kept": lost <= F.coalesce(F.size(words_of(F.col(text))), F.lit(0)) * most_lost})
+        .withColumn("clean_text", F.col("clean_text.left"))
     )
 
 
@@ -145,10 +151,11 @@ def cleaned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         _bind(
             words_of(text),
             lambda words: F.struct(
-                F.size(words).cast("long").alias("n_words"), repeated_words(words).alias("n_repeat_words")
+                F.size(words).cast("long").alias("n_words"),
+                F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+                repeated_words(words).alias("n_repeat_words"),
             ),
         ).alias("n"),
-        (F.length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         repeated_lines(text).alias("n_dup_lines"),
         "kept",
@@ -159,7 +166,7 @@ def cleaned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.select(
         "doc_id",
         "n.n_words",
-        "word_chars",
+        "n.word_chars",
         "n_symbols",
         "n_dup_lines",
         "n.n_repeat_words",
