@@ -78,46 +78,46 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _bit(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word, 42) % (1 << SIEVE_BITS)
-
-
-def count_suffixes(sieve: np.ndarray, divided: dict[str, list[str]]):
+def count_suffixes(sieve: np.ndarray, divided: dict[str, list[str]], groups: int):
     """A function that gives each block's suffixes of two or three words with their counts.
 
-    ``sieve`` marks the hashes of frequent words; ``divided`` lists, by language, the
-    words whose suffixes are spread over all groups.
+    A row holds all ``tails`` that follow the word ``first`` in a block, one a line: the
+    second word, the third or nothing, and the count.  ``sieve`` marks the hashes of
+    frequent words.  ``divided`` lists, by language, the words whose tails are dealt to
+    ``groups`` parts by their own hash; the ``part`` of other words is -1.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, block in text_blocks(batches):
             words, follows = split_words(block)
             codes, known = words.indices.to_numpy(), words.dictionary
-            bits = np.fromiter(map(_bit, known.to_pylist()), np.int64, len(known))
+            hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in known.to_pylist()), np.uint64, len(known))
+            bits = (hashes % (1 << SIEVE_BITS)).astype(np.int64)
             frequent = ((sieve[bits >> 6] >> (bits & 63)) & 1).astype(bool)[codes]
             pair = follows & frequent & np.append(frequent[1:], False)
             at = np.flatnonzero(pair)
             longer = np.append(pair[1:], False)[at]
-            third = np.where(longer, codes[np.minimum(at + 2, len(codes) - 1)], -1)
+            third = np.where(longer, codes[np.minimum(at + 2, len(codes) - 1)], len(known))
             found = (
                 pa.table({"first": codes[at], "second": codes[at + 1], "third": third})
                 .group_by(["first", "second", "third"], use_threads=False)
                 .aggregate([([], "count_all")])
             )
-            known = known.cast(pa.string())
-            first, second = (known.take(found[c]) for c in ("first", "second"))
-            third = known.take(pc.if_else(pc.less(found["third"], 0), None, found["third"]))
-            spread = pc.is_in(first, pa.array(divided.get(lang, []), pa.string()))
-            yield from pa.table(
-                {
-                    "lang": pa.repeat(lang, len(found)),
-                    "first": first,
-                    "second": second,
-                    "third": third,
-                    "divided": spread,
-                    "n": found["count_all"],
-                }
-            ).to_batches()
+            first, second, third = (found[c].to_numpy() for c in ("first", "second", "third"))
+            known = pa.concat_arrays([known.cast(pa.string()), pa.array([""])])
+            spread = pc.is_in(known, pa.array(divided.get(lang, []), pa.string())).to_numpy(zero_copy_only=False)
+            tail_hash = hashes[second] * np.uint64(31) + np.append(hashes, np.uint64(0))[third]
+            part = np.where(spread[first], (tail_hash % np.uint64(groups)).astype(np.int32), np.int32(-1))
+            order = np.lexsort((third, second, part, first))
+            first, part = first[order], part[order]
+            counts = found["count_all"].combine_chunks().take(pa.array(order)).cast(pa.string())
+            tails = pc.binary_join_element_wise(known.take(second[order]), known.take(third[order]), counts, " ")
+            new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (part[1:] != part[:-1]))[: len(first)])
+            lines = pa.ListArray.from_arrays(np.append(new, len(first)).astype(np.int32), tails)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(new)), known.take(first[new]), pa.array(part[new]), pc.binary_join(lines, "\n")],
+                ["lang", "first", "part", "tails"],
+            )
 
     return count
 
@@ -147,24 +147,37 @@ def phrase_counts(texts: DataFrame, least: int, group_size: int) -> tuple[DataFr
         divided.setdefault(row.lang, []).append(row.word)
     sieve = sieve_of(words.where(F.col("n") >= least))
 
-    suffixes = texts.mapInArrow(
-        count_suffixes(sieve, divided), "lang string, first string, second string, third string, divided boolean, n long"
+    tails = texts.mapInArrow(
+        count_suffixes(sieve, divided, groups), "lang string, first string, part int, tails string"
+    )
+    branch = ["lang", "first", "part"]
+    suffix = F.split("tail", " ")
+    leaves = (
+        tails.repartition(groups, *branch)
+        .select(*branch, F.explode(F.split("tails", "\n")).alias("tail"))
+        .select(*branch, suffix[0].alias("second"), suffix[1].alias("third"), suffix[2].cast("long").alias("n"))
+        .groupBy(*branch, "second", "third")
+        .agg(F.sum("n").alias("n"))
     )
-    branch = ["lang", "first", "by_second", "by_third"]
-    grouped = suffixes.withColumns(
-        {"by_second": F.when(F.col("divided"), F.col("second")), "by_third": F.when(F.col("divided"), F.col("third"))}
-    ).repartition(groups, *branch)
-    total = F.sum("n").alias("n")
-    leaves = grouped.groupBy(*branch, "divided", "second", "third").agg(total)
-    nodes = leaves.groupBy(*branch, "divided", "second").agg(total)
-    pairs = nodes.where("NOT divided").select("lang", "first", "second", "n").unionByName(
-        nodes.where("divided").groupBy("lang", "first", "second").agg(total)
+    # A leaf of three words also counts for the node above it, whose third word is empty.
+    path = F.when(F.col("third") == "", F.array("third")).otherwise(F.array("third", F.lit("")))
+    nodes = (
+        leaves.select(*branch, "second", F.explode(path).alias("third"), "n")
+        .groupBy(*branch, "second", "third")
+        .agg(F.sum("n").alias("n"))
     )
-    phrase = lambda *c: F.concat_ws(" ", *c).alias("phrase")
-    found = pairs.select("lang", F.lit(2).alias("words"), phrase("first", "second"), "n").unionByName(
-        leaves.where("third IS NOT NULL").select("lang", F.lit(3).alias("words"), phrase("first", "second", "third"), "n")
+    in_parts = (F.col("part") >= 0) & (F.col("third") == "")
+    kept = settle(nodes.where((F.col("n") >= least) | in_parts).drop("part"), "phrase-parts")
+    phrases = kept.groupBy("lang", "first", "second", "third").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return words, settle(
+        phrases.select(
+            "lang",
+            F.when(F.col("third") == "", 2).otherwise(3).alias("words"),
+            F.concat_ws(" ", "first", "second", F.nullif("third", F.lit(""))).alias("phrase"),
+            "n",
+        ),
+        "phrases",
     )
-    return words, settle(found.where(F.col("n") >= least), "phrases")
 
 
 def score_phrases(words: DataFrame, phrases: DataFrame, least: int) -> DataFrame:
