@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.filters import include_exclude
-from ledgerlens.operators.periods import Period
+from ledgerlens.operators.periods import Period, envelope
 from ledgerlens.plans import dropoff as plan
+from ledgerlens.plans.monitoring import tagged_rows
 from ledgerlens.sources.storage import overwrite_table, workspace
 from ledgerlens.sources.tables import read_table
 
@@ -155,6 +156,23 @@ def _report_size(cohort: DataFrame, target: str) -> None:
     log.info("drop-off cohort: %d rows, saved under %s", size, target)
 
 
+def dropoff_destinations(
+    spark: SparkSession,
+    tables_dir: str,
+    good: Period = GOOD,
+    bad: Period = BAD,
+    thresholds: plan.Thresholds = THRESHOLDS,
+) -> DataFrame:
+    """Where the lost heavy customers of every merchant spend, before and after the drop.
+
+    The spending of all members by merchant is saved and read back, since both the
+    cohorts and their purchases elsewhere come from it.
+    """
+    rows = tagged_rows(_card(spark, tables_dir)).where(envelope(good, bad).contains("txn_date"))
+    target = workspace(spark, tables_dir, "dropoff", "merchant_spending")
+    return plan.dropoff_destinations(overwrite_table(plan.merchant_spending(rows, good, bad), target), thresholds)
+
+
 def bank_dropoff_power_users(
     spark: SparkSession,
     tables_dir: str,
@@ -426,3 +444,21 @@ DROPOFF_COHORT_HISTORIES_SQL = f"""
     WHERE c.txn_date >= DATE '2023-01-01'
       AND c.user_id IN (SELECT user_id FROM ({_ACTIVITY}) a WHERE {_THRESHOLD})
 """
+
+DROPOFF_DESTINATIONS_SQL = """
+    WITH tagged AS (
+      SELECT user_id, panel_id, amount, txn_date, txn_date <= DATE '2023-06-14' AS good,
+             upper(trim(primary_merchant, E' \\t\\n\\x0b\\f\\r')) AS merchant
+      FROM card_txns WHERE primary_merchant IS NOT NULL AND txn_date BETWEEN DATE '2023-01-01' AND DATE '2023-09-30'),
+    cohort AS (
+      SELECT DISTINCT merchant, user_id FROM (
+        SELECT merchant, user_id, panel_id, count(*) FILTER (WHERE good) AS tg, count(*) FILTER (WHERE NOT good) AS tb,
+               count(DISTINCT date_trunc('week', txn_date)) FILTER (WHERE good) AS wg,
+               count(DISTINCT date_trunc('week', txn_date)) FILTER (WHERE NOT good) AS wb
+        FROM tagged GROUP BY ALL) a
+      WHERE tg + tb >= 5 AND tb / nullif(tg, 0) < 0.1 AND wb / nullif(wg, 0) <= 0.33)
+    SELECT c.merchant, t.merchant AS other_merchant, count(DISTINCT user_id) AS members,
+           count(*) FILTER (WHERE good) AS txns_good, count(*) FILTER (WHERE NOT good) AS txns_bad,
+           sum(amount) FILTER (WHERE good) AS dollars_good, sum(amount) FILTER (WHERE NOT good) AS dollars_bad
+    FROM cohort c JOIN tagged t USING (user_id) WHERE c.merchant <> t.merchant GROUP BY ALL
+"""

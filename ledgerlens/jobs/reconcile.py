@@ -52,6 +52,11 @@ def reconcile_daily_collapsed(
     )
 
 
+def tagged_txn_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that explain the gap between the tagged tables, with what differs."""
+    return plan.tagged_txn_breaks(*_sides(spark, tables_dir))
+
+
 def reconcile_daily_gap(
     spark: SparkSession, tables_dir: str, channel: str = CHANNEL, tag: str = BRAND_TAG
 ) -> DataFrame:
@@ -166,3 +171,19 @@ RECONCILE_DAILY_GAP_SQL = f"""
            merchant IS NOT NULL AND brand_merchant IS NOT NULL AS matched
     FROM ({RECONCILE_DAILY_COLLAPSED_SQL}) r
 """
+
+TAGGED_TXN_BREAKS_SQL = """
+    SELECT txn_id,
+           CASE WHEN b.id IS NULL THEN ['not_in_brand'] WHEN c.id IS NULL THEN ['not_in_corporate'] ELSE
+             list_concat(CASE WHEN corp_amount IS DISTINCT FROM brand_amount THEN ['amount'] ELSE [] END,
+                         CASE WHEN corp_channel IS DISTINCT FROM brand_channel THEN ['channel'] ELSE [] END,
+                         CASE WHEN corp_merchant IS DISTINCT FROM brand_merchant THEN ['merchant'] ELSE [] END)
+           END AS breaks,
+           corp_merchant, brand_merchant, corp_channel, brand_channel, corp_amount, brand_amount
+    FROM (SELECT DISTINCT txn_id, txn_id AS id, upper(merchant) AS corp_merchant,
+                 secondary_merchant AS corp_channel, amount AS corp_amount FROM corporate_tagged) c
+    FULL JOIN (SELECT DISTINCT txn_id, txn_id AS id, upper(split_part(merchant, '_', 1)) AS brand_merchant,
+                      CASE secondary_merchant WHEN 'PICKUP' THEN 'IN_STORE' ELSE secondary_merchant END AS brand_channel,
+                      amount AS brand_amount FROM brand_tagged) b USING (txn_id)
+    WHERE len(breaks) > 0
+"""

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.jobs.ingest import load_card_txns
 from ledgerlens.operators.filters import prepare_transactions
 from ledgerlens.plans import rules as plan
-from ledgerlens.sources.storage import overwrite_table, read_saved, workspace, write_report
+from ledgerlens.sources.storage import overwrite_table, read_saved, save_named_table, workspace, write_report
 from ledgerlens.sources.tables import read_table
 
 WIDE_RULE_ID = 5007
@@ -26,6 +28,12 @@ START = dt.date(2018, 1, 1)
 TREND_SINCE = dt.date(2023, 1, 1)
 MAX_PANELS = 10_000
 
+# A draft of rules for another merchant, not stored yet.
+DRAFT_START = dt.date(2021, 1, 1)
+DRAFT_WIDE = "description RLIKE 'EL ?QUILL'"
+DRAFT_CURRENT = f"{DRAFT_WIDE} AND amount <= 1500 AND description RLIKE 'ONLINE|WWW|APP'"
+DRAFT_SUGGESTED = "description RLIKE 'EL ?QUILL ?(CANTINA)? ?ON' AND description NOT RLIKE 'ONTARIO'"
+
 
 def _capture(spark: SparkSession, tables_dir: str, wide_id: int, start: dt.date) -> DataFrame:
     tag_rules = read_table(spark, tables_dir, "tag_rules")
@@ -38,7 +46,12 @@ def _rule(spark: SparkSession, tables_dir: str, rule_id: int) -> str:
 
 
 def _panel_ids(spark: SparkSession, tables_dir: str) -> list[int]:
-    panels = read_table(spark, tables_dir, "panels").select("panel_id").distinct().orderBy("panel_id")
+    return _bounded_ids(read_table(spark, tables_dir, "panels"))
+
+
+def _bounded_ids(rows: DataFrame) -> list[int]:
+    """The panel ids among ``rows``, which become columns of the pivots."""
+    panels = rows.select("panel_id").distinct().orderBy("panel_id")
     ids = [r.panel_id for r in panels.limit(MAX_PANELS + 1).collect()]
     if len(ids) > MAX_PANELS:
         raise ValueError(f"more than {MAX_PANELS} panels: too many pivot columns")
@@ -252,22 +265,88 @@ def rule_review_report(
     flagged with both rule results once, so the seven tables read a
     small saved table instead of evaluating the regexes seven times.
     """
-    folder = workspace(spark, tables_dir, "rules", f"review_{wide_id}_{old_id}_{new_id}")
-    capture = wide_capture(spark, tables_dir, wide_id, START, refresh)
-    old, new = _rule(spark, tables_dir, old_id), _rule(spark, tables_dir, new_id)
-    flagged = overwrite_table(plan.with_rule_flags(capture, old, new), f"{folder}/flagged_capture")
-    tables = plan.rule_review_report(flagged, old, new, _panel_ids(spark, tables_dir))
-    paths = write_report(tables, f"{folder}/report")
+    paths = _write_stored_review(spark, tables_dir, wide_id, old_id, new_id, refresh)
     summaries = [
         read_saved(spark, path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
         )
         for name, path in paths.items()
     ]
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def _write_stored_review(spark, tables_dir, wide_id, old_id, new_id, refresh) -> dict[str, str]:
+    """Write the review tables of stored rules; returns the path of each."""
+    folder = workspace(spark, tables_dir, "rules", f"review_{wide_id}_{old_id}_{new_id}")
+    capture = wide_capture(spark, tables_dir, wide_id, START, refresh)
+    old, new = _rule(spark, tables_dir, old_id), _rule(spark, tables_dir, new_id)
+    flagged = overwrite_table(plan.with_rule_flags(capture, old, new), f"{folder}/flagged_capture")
+    return write_report(plan.rule_review_report(flagged, old, new, _panel_ids(spark, tables_dir)), f"{folder}/report")
+
+
+def rule_review_report_tables(
+    spark: SparkSession,
+    tables_dir: str,
+    wide_id: int = WIDE_RULE_ID,
+    old_id: int = CURRENT_RULE_ID,
+    new_id: int = SUGGESTED_RULE_ID,
+) -> DataFrame:
+    """Write the review of a rule change and return the written tables as one long table.
+
+    One row per measure of every report row, so that the report can be checked or
+    loaded without knowing the shape of each table.  It covers the feed as it is now.
+    """
+    paths = _write_stored_review(spark, tables_dir, wide_id, old_id, new_id, refresh=True)
+    return plan.long_report({name: read_saved(spark, path) for name, path in paths.items()})
+
+
+def draft_rule_review(
+    spark: SparkSession,
+    tables_dir: str,
+    wide: str = DRAFT_WIDE,
+    current: str = DRAFT_CURRENT,
+    suggested: str = DRAFT_SUGGESTED,
+    start: dt.date = DRAFT_START,
+    debit: bool = True,
+    credit: bool = False,
+    table: str = "draft_rule_candidates",
+) -> DataFrame:
+    """Review rules given as text, before any of them is stored.
+
+    The candidates, with both rules' results, are saved as the catalog table ``table``,
+    and the seven review tables are written beside it.  Returned are dollars,
+    transactions and users by both results and description.  The description pivots have a
+    column for each panel among the candidates.
+    """
+    folder = workspace(spark, tables_dir, "rules", "drafts", table)
+    capture = plan.wide_capture(read_table(spark, tables_dir, "card_txns"), wide, start, debit, credit)
+    flagged = save_named_table(plan.with_rule_flags(capture, current, suggested), table, folder)
+    panels = _bounded_ids(flagged.where("panel_id IS NOT NULL"))
+    write_report(plan.rule_review_report(flagged, current, suggested, panels), f"{folder}/report")
+    return plan.outcome_totals(flagged)
+
+
+def retag_card_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag the clean card table by the current rules.
+
+    Loads the clean table, evaluates all rules in one pass and saves the tagged table.
+    Rows that several merchants claim stay untagged; they are also saved as a conflict
+    table that names the ``claimants``.
+    """
+    rules = [r for r in _all_rules(spark, tables_dir)[1] if r.role == "current"]
+    folder = workspace(spark, tables_dir, "rules", "retag")
+    tagged = overwrite_table(
+        plan.claimed_transactions(load_card_txns(spark, tables_dir), rules), f"{folder}/card_txns_tagged"
+    )
+    overwrite_table(tagged.where("claims > 1"), f"{folder}/conflicts")
+    return tagged.drop("claimants")
+
+
+def capture_gaps(spark: SparkSession, tables_dir: str, start: dt.date = START) -> DataFrame:
+    """Rows that current and suggested rules tag but their merchant's wide capture misses."""
+    tag_rules, rules = _all_rules(spark, tables_dir)
+    prepared = prepare_transactions(read_table(spark, tables_dir, "card_txns"), start)
+    return plan.capture_gaps(prepared, rules, tag_rules)
 
 
 def _all_rules(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[plan.TagRule]]:
@@ -441,3 +520,51 @@ RULE_TAG_AGREEMENT_SQL = f"""
            count(*) AS rows, sum(amount) AS amount
     FROM ({_WIDE}) w GROUP BY 1, 2
 """
+
+DRAFT_RULE_REVIEW_SQL = """
+    SELECT CASE WHEN o THEN 'true' WHEN NOT o THEN 'false' ELSE 'null' END AS current_result,
+           CASE WHEN n THEN 'true' WHEN NOT n THEN 'false' ELSE 'null' END AS suggested_result,
+           description, sum(amount) AS "Dollars", count(*) AS "Transactions", count(DISTINCT user_id) AS "Users"
+    FROM (SELECT *, regexp_matches(description, 'EL ?QUILL') AND amount <= 1500
+                    AND regexp_matches(description, 'ONLINE|WWW|APP') AS o,
+                 regexp_matches(description, 'EL ?QUILL ?(CANTINA)? ?ON')
+                    AND NOT regexp_matches(description, 'ONTARIO') AS n
+          FROM (SELECT * REPLACE (upper(description) AS description) FROM card_txns)
+          WHERE txn_date >= DATE '2021-01-01' AND txn_type = 'debit' AND regexp_matches(description, 'EL ?QUILL')) c
+    GROUP BY ALL
+"""
+
+
+def _report_part_sql(name: str, sql: str, keys: list[str], measures: list[str]) -> str:
+    types = {"txn_type": "VARCHAR", "panel_id": "BIGINT", "week_end": "DATE", "Metric_Name": "VARCHAR", "description": "VARCHAR"}
+    columns = ", ".join(f'"{k}"' if k in keys else f'CAST(NULL AS {t}) AS "{k}"' for k, t in types.items())
+    return " UNION ALL ".join(
+        f"""SELECT '{name}' AS report_table, {columns}, '{m}' AS measure, CAST("{m}" AS DOUBLE) AS value FROM ({sql}) t"""
+        for m in measures
+    )
+
+
+_PIVOT_MEASURES = [*map(str, _PANEL_IDS), "total"]
+_DESCRIPTION_KEYS = ["txn_type", "panel_id", "description"]
+
+RULE_REVIEW_REPORT_TABLES_SQL = " UNION ALL ".join(
+    [
+        _report_part_sql(
+            "compare_metrics",
+            COMPARE_METRICS_SQL,
+            ["txn_type", "panel_id", "week_end", "Metric_Name"],
+            ["Old_Metric", "New_Metric", "pct_delta"],
+        ),
+        _report_part_sql("suggested_description_pivot", SUGGESTED_DESCRIPTION_PIVOT_SQL, ["description"], _PIVOT_MEASURES),
+        _report_part_sql("possible_description_pivot", POSSIBLE_DESCRIPTION_PIVOT_SQL, ["description"], _PIVOT_MEASURES),
+        *[
+            _report_part_sql(f"{name}_description_metrics", sql, _DESCRIPTION_KEYS, _METRIC_NAMES)
+            for name, sql in (
+                ("suggested", SUGGESTED_DESCRIPTION_METRICS_SQL),
+                ("possible", POSSIBLE_DESCRIPTION_METRICS_SQL),
+                ("addition", ADDITION_DESCRIPTION_METRICS_SQL),
+                ("removal", REMOVAL_DESCRIPTION_METRICS_SQL),
+            )
+        ],
+    ]
+)

@@ -320,3 +320,46 @@ def cohort_histories(
         .select(*txns.columns)
     )
     return sort_by_date(rows, date_col, first=[user_col])
+
+
+def merchant_spending(rows: DataFrame, good: Period, bad: Period) -> DataFrame:
+    """Activity of every member, panel and merchant with the dollars of each period.
+
+    ``rows`` have a ``merchant``.  One aggregation serves both questions asked of it:
+    who left a merchant, and what a member spent anywhere.
+    """
+    labelled = label_activity_rows(rows, good, bad)
+    keys = ["merchant", "user_id", "panel_id"]
+    weekly = labelled.groupBy(*keys, "period_type", "week_start").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("dollars")
+    )
+    parts = (("good", F.col("period_type") == GOOD_PERIOD), ("bad", F.col("period_type") == BAD_PERIOD))
+    return weekly.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(F.when(period, F.col("n"))), F.lit(0)).alias(f"txns_{p}") for p, period in parts],
+        *[F.count_if(period).alias(f"weeks_{p}") for p, period in parts],
+        *[F.sum(F.when(period, F.col("dollars"))).cast("decimal(28,2)").alias(f"dollars_{p}") for p, period in parts],
+    )
+
+
+def dropoff_destinations(spending: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """What the members who left each merchant spent at every other one, in both periods.
+
+    ``spending`` is the output of ``merchant_spending``, best saved since it is read
+    twice.  It is summed per member and merchant before the cohorts are joined to it,
+    so a member with a large share of all rows brings one row per merchant.
+    """
+    sums = ["txns_good", "txns_bad", "dollars_good", "dollars_bad"]
+    left = spending.where(thresholds.condition()).select("merchant", "user_id").distinct()
+    spent = (
+        spending.groupBy("user_id", F.col("merchant").alias("other_merchant"))
+        .agg(*[F.sum(c).alias(c) for c in sums])
+    )
+    return (
+        left.join(spent, "user_id")
+        .where(F.col("merchant") != F.col("other_merchant"))
+        .groupBy("merchant", "other_merchant")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            *[F.sum(c).cast("decimal(28,2)" if c.startswith("dollars") else "bigint").alias(c) for c in sums],
+        )
+    )

@@ -6,8 +6,8 @@ codes such as ``QUILLMARK`` and channels such as
 ``QUILLMARK_1ST_PARTY_WEB``).  These functions compare them by merchant and
 day, by channel and in total.
 
-Every comparison aggregates each side first and then joins the small
-aggregated tables, so the join never sees raw rows.  Full outer joins use
+Every comparison of totals aggregates each side first and then joins the small
+aggregated tables; only the list of differing transactions joins single rows.  Full outer joins use
 plain equality: a null key never matches and appears once per side.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import merchant_prefix
 from ledgerlens.operators.aggregates import group_sum, group_sum_count
-from ledgerlens.operators.joins import outer_join_on
+from ledgerlens.operators.joins import outer_join_on, outer_join_using
 
 
 def corporate_daily(corp: DataFrame, channel_pattern: str) -> DataFrame:
@@ -148,3 +148,43 @@ def reconcile_daily_gap(brand_days: DataFrame, corp_days: DataFrame) -> DataFram
         (corp_n - brand_n).alias("transaction_gap"),
         (F.col("merchant").isNotNull() & F.col("brand_merchant").isNotNull()).alias("matched"),
     )
+
+
+def tagged_txn_breaks(corp: DataFrame, brand: DataFrame) -> DataFrame:
+    """Every transaction that one tagged table lacks or that the two tag differently.
+
+    Copies of a transaction count once.  The tables are joined on the transaction id,
+    the only key, which spreads evenly; both sides arrive sorted from removing their
+    copies.  Merchants compare by the brand tag's prefix without regard to case, and
+    the brand table's ``PICKUP`` is the corporate ``IN_STORE``.  A null differs from every
+    value but not from a null.
+    """
+    channel = F.when(F.col("secondary_merchant") == "PICKUP", F.lit("IN_STORE")).otherwise(F.col("secondary_merchant"))
+    sides = [
+        rows.dropDuplicates(["txn_id"]).select(
+            "txn_id",
+            F.lit(True).alias(f"in_{side}"),
+            F.upper(merchant).alias(f"{side}_merchant"),
+            shown.alias(f"{side}_channel"),
+            F.col("amount").alias(f"{side}_amount"),
+        )
+        for side, rows, merchant, shown in (
+            ("corp", corp, F.col("merchant"), F.col("secondary_merchant")),
+            ("brand", brand, merchant_prefix("merchant"), channel),
+        )
+    ]
+    differ = [
+        F.when(~F.col(f"corp_{what}").eqNullSafe(F.col(f"brand_{what}")), F.lit(what))
+        for what in ("amount", "channel", "merchant")
+    ]
+    breaks = (
+        F.when(F.col("in_brand").isNull(), F.array(F.lit("not_in_brand")))
+        .when(F.col("in_corp").isNull(), F.array(F.lit("not_in_corporate")))
+        .otherwise(F.array_compact(F.array(*differ)))
+    )
+    joined = outer_join_using(*sides, ["txn_id"]).withColumn("breaks", breaks)
+    return joined.where(F.size("breaks") > 0).select(
+        "txn_id",
+        "breaks",
+        *[f"{side}_{what}" for what in ("merchant", "channel", "amount") for side in ("corp", "brand")],
+    )

@@ -107,6 +107,16 @@ def overwrite_table(df: DataFrame, target: str, fmt: str = DEFAULT_FORMAT) -> Da
     return read_saved(df.sparkSession, target, fmt)
 
 
+def save_named_table(df: DataFrame, name: str, folder: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Save ``df`` as the catalog table ``name``, with its files in a new folder under ``folder``.
+
+    The name points to the latest save; results that read an earlier one stay readable.
+    """
+    path = f"{folder.rstrip('/')}/run-{uuid.uuid4().hex}"
+    df.write.format(fmt).mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.read.format(fmt).load(path)
+
+
 def overwrite_table_schema(df: DataFrame, target: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Replace a table's rows and its schema; return the table read back.
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ledgerlens.jobs import dropoff, history, ingest, monitoring, reconcile, rules, streams
+from ledgerlens.jobs import dropoff, growth, history, ingest, monitoring, reconcile, rules, streams
 from tests.oracle import assert_same_rows, duck
 
 CASES = {
@@ -101,6 +101,18 @@ CASES.update(
     }
 )
 
+CASES.update(
+    {
+        "tagged_txn_breaks": (reconcile.tagged_txn_breaks, reconcile.TAGGED_TXN_BREAKS_SQL),
+        "dropoff_destinations": (dropoff.dropoff_destinations, dropoff.DROPOFF_DESTINATIONS_SQL),
+        "same_member_growth": (growth.same_member_growth, growth.SAME_MEMBER_GROWTH_SQL),
+        "merchant_month_revisions": (growth.merchant_month_revisions, growth.MERCHANT_MONTH_REVISIONS_SQL),
+        "draft_rule_review": (rules.draft_rule_review, rules.DRAFT_RULE_REVIEW_SQL),
+        "rule_review_report_tables": (rules.rule_review_report_tables, rules.RULE_REVIEW_REPORT_TABLES_SQL),
+    }
+)
+
+
 @pytest.fixture(scope="module")
 def con(sf001):
     return duck(sf001)
