@@ -3,10 +3,9 @@
 from ledgerlens.functions.dates import month_start, quarter_start, utc_date, week_end, week_start
 from ledgerlens.functions.numeric import mean_of, pct_delta, safe_ratio
 from ledgerlens.functions.rules import predicate
-from ledgerlens.functions.text import fold_case, merchant_key, merchant_prefix, regex_match
+from ledgerlens.functions.text import merchant_key, merchant_prefix
 
 __all__ = [
-    "fold_case",
     "mean_of",
     "merchant_key",
     "merchant_prefix",
@@ -14,7 +13,6 @@ __all__ = [
     "pct_delta",
     "predicate",
     "quarter_start",
-    "regex_match",
     "safe_ratio",
     "utc_date",
     "week_end",

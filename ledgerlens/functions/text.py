@@ -10,11 +10,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def fold_case(c: str | Column, upper: bool = True) -> Column:
-    """Unicode upper (or lower) case of a tag or descriptor."""
-    return F.upper(_col(c)) if upper else F.lower(_col(c))
-
-
 def trimmed(c: str | Column) -> Column:
     """Text without white space at either end: blanks, tabs and line ends."""
     return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
@@ -28,8 +23,3 @@ def merchant_key(c: str | Column) -> Column:
 def merchant_prefix(c: str | Column) -> Column:
     """Text before the first underscore, or the whole tag; case is kept."""
     return F.substring_index(_col(c), "_", 1)
-
-
-def regex_match(c: str | Column, pattern: str) -> Column:
-    """Unanchored, case-sensitive Java regex search; null text never matches."""
-    return _col(c).rlike(pattern)

@@ -12,7 +12,7 @@ import datetime as dt
 import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.filters import include_exclude
@@ -130,7 +130,7 @@ def dropoff_power_users(
 
     Saves the per-customer activity before thresholds (replacing any prior
     table), falls back to a description rule if the tag finds no rows (the
-    rule defaults to the merchant name itself) and saves the cohort's size.
+    rule defaults to the merchant name itself) and logs the cohort's size.
     """
     folder = workspace(spark, tables_dir, "dropoff")
     rule = include_exclude(fallback_include or re.escape(merchant.upper()), fallback_exclude)
@@ -142,18 +142,18 @@ def dropoff_power_users(
         fallback_rule=rule,
         capture_target=f"{folder}/fallback_capture_{_slug(merchant)}",
     )
-    activity = overwrite_table(
-        plan.period_activity(rows, good, bad), f"{folder}/activity_{_slug(merchant)}"
-    )
-    cohort = plan.dropoff_users(activity, thresholds)
-    _report_size(cohort, f"{folder}/cohort_size_{_slug(merchant)}")
-    return cohort
+    return _save_activity(plan.period_activity(rows, good, bad), thresholds, f"{folder}/activity_{_slug(merchant)}")
+
 
+def _save_activity(activity: DataFrame, thresholds: plan.Thresholds, target: str) -> DataFrame:
+    """Save the activity before thresholds, log the cohort's size, and return the cohort.
 
-def _report_size(cohort: DataFrame, target: str) -> None:
-    """Save the number of cohort rows as a one-row table, and log it."""
-    size = overwrite_table(plan.cohort_size(cohort), target).first().users
-    log.info("drop-off cohort: %d rows, saved under %s", size, target)
+    The size is counted while the table is written.
+    """
+    cohort = Observation("cohort")
+    saved = overwrite_table(activity.observe(cohort, F.count_if(thresholds.condition()).alias("rows")), target)
+    log.info("drop-off cohort: %d rows of %s", cohort.get["rows"], target)
+    return plan.dropoff_users(saved, thresholds)
 
 
 def dropoff_destinations(
@@ -186,7 +186,7 @@ def bank_dropoff_power_users(
 
     Reads both bank deliveries; entries loaded again count once, and spellings of a
     customer id are one customer.  The merchant is found by its description.  Saves
-    the activity per account before thresholds and the cohort's size.
+    the activity per account before thresholds and logs the cohort's size.
     """
     entries = [
         read_table(spark, tables_dir, name)
@@ -198,9 +198,7 @@ def bank_dropoff_power_users(
     rows = entries[0].unionByName(entries[1]).withColumn("customer", F.lower("customer"))
     folder, name = workspace(spark, tables_dir, "dropoff"), _slug(include)
     activity = plan.period_activity(rows, good, bad, user_col="customer", extra_keys=["account_id"])
-    cohort = plan.dropoff_users(overwrite_table(activity, f"{folder}/bank_activity_{name}"), thresholds)
-    _report_size(cohort, f"{folder}/bank_cohort_size_{name}")
-    return cohort
+    return _save_activity(activity, thresholds, f"{folder}/bank_activity_{name}")
 
 
 def quarter_sweep_all_merchants(

@@ -8,10 +8,6 @@ from ledgerlens.plans import ingest as plan
 from ledgerlens.sources.storage import overwrite_table, workspace
 from ledgerlens.sources.tables import read_table
 
-# Posting days merged per commit by the batch job.  Any grouping gives the
-# same table; larger groups mean fewer rewrites of the target.
-DAYS_PER_COMMIT = 92
-
 
 def load_card_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the card feed, quarantine bad rows and write the clean table."""
@@ -22,13 +18,10 @@ def load_card_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overwrite_table(clean, f"{folder}/card_txns_clean")
 
 
-def merge_card_txns_batches(
-    spark: SparkSession, tables_dir: str, days_per_commit: int = DAYS_PER_COMMIT, max_commits: int | None = None
-) -> DataFrame:
-    """Upsert the card feed into the clean table by posting day, resumable after a stop."""
+def merge_card_txns_batches(spark: SparkSession, tables_dir: str, max_days: int | None = None) -> DataFrame:
+    """Bring new and grown posting days of the card feed into the clean table, resumable after a stop."""
     raw = read_table(spark, tables_dir, "card_txns", declared=True)
-    folder = workspace(spark, tables_dir, "ingest", "batches")
-    return plan.merge_card_batches(raw, folder, days_per_commit, max_commits)
+    return plan.merge_card_batches(raw, workspace(spark, tables_dir, "ingest", "days"), max_days)
 
 
 LOAD_CARD_TXNS_SQL = """

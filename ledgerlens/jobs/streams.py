@@ -24,7 +24,7 @@ TREND_SINCE = dt.date(2023, 1, 1)
 
 def stream_card_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the card feed as a stream into the clean table, bad rows quarantined."""
-    folder = workspace(spark, tables_dir, "streams", "card_ingest")
+    folder = workspace(spark, tables_dir, "streams", "card_batches")
     return card_stream.ingest_card_stream(
         spark, table_path(tables_dir, "card_txns"), folder, max_files_per_trigger
     )
@@ -34,7 +34,7 @@ def stream_merchant_daily_totals(
     spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Dollars and transactions per tagged merchant and day, maintained from the card stream."""
-    folder = workspace(spark, tables_dir, "streams", "merchant_daily_totals")
+    folder = workspace(spark, tables_dir, "streams", "daily_totals")
     return card_stream.merchant_daily_totals_stream(
         spark, table_path(tables_dir, "card_txns"), folder, max_files_per_trigger
     )
@@ -55,7 +55,7 @@ def stream_rule_trend(
     # Counts kept in stream state belong to these rule texts: an edited rule
     # starts a fresh stream instead of adding to counts of the old text.
     digest = hashlib.sha1("\n".join((wide, old, new)).encode()).hexdigest()[:10]
-    folder = workspace(spark, tables_dir, "streams", f"rule_trend_{wide_id}_{old_id}_{new_id}_{digest}")
+    folder = workspace(spark, tables_dir, "streams", f"rule_trend_counts_{wide_id}_{old_id}_{new_id}_{digest}")
     return card_stream.rule_trend_stream(
         spark,
         table_path(tables_dir, "card_txns"),

@@ -32,31 +32,6 @@ def group_sum(df: DataFrame, keys: Sequence[Key], amount_col: str = "amount", do
     return df.groupBy(*keys).agg(F.sum(amount_col).alias(dollars))
 
 
-def grand_total(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
-    """One-row sum of a column; null on empty input."""
-    return df.agg(F.sum(col).alias(alias or col))
-
-
-def conditional_count(cond: Column) -> Column:
-    """Rows where ``cond`` is true; 0 if none."""
-    return F.count(F.when(cond, F.lit(1)))
-
-
-def conditional_count_distinct(cond: Column, col: str) -> Column:
-    """Distinct values of ``col`` among rows where ``cond`` is true; 0 if none."""
-    return F.count_distinct(F.when(cond, F.col(col)))
-
-
-def conditional_mean(cond: Column, col: str) -> Column:
-    """Mean of non-null ``col`` where ``cond`` is true, as a double; null if none."""
-    return safe_ratio(F.sum(F.when(cond, F.col(col))), F.count(F.when(cond, F.col(col))))
-
-
-def row_count(df: DataFrame, alias: str = "rows") -> DataFrame:
-    """One-row count of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias(alias))
-
-
 def dtu_metrics(
     df: DataFrame,
     keys: Sequence[Key],

@@ -8,7 +8,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.rules import Rule, predicate
 from ledgerlens.operators.periods import as_date
 
 
@@ -36,11 +35,6 @@ def institution_scope(codes: Iterable[str] | None = None, col: str = "institutio
     return F.col(col).isin(list(codes))
 
 
-def filter_institutions(df: DataFrame, codes: Iterable[str] | None = None, col: str = "institution_code") -> DataFrame:
-    """Keep the given institutions; all rows when ``codes`` is None."""
-    return df.filter(institution_scope(codes, col))
-
-
 def enabled_types(debit: bool = True, credit: bool = True) -> list[str]:
     return [t for t, on in (("debit", debit), ("credit", credit)) if on]
 
@@ -50,20 +44,6 @@ def filter_txn_types(df: DataFrame, debit: bool = True, credit: bool = True, col
     return df.filter(F.col(col).isin(enabled_types(debit, credit)))
 
 
-def filter_amount(df: DataFrame, above=None, at_most=None, col: str = "amount") -> DataFrame:
-    """Amount floor (strict) and/or cap (inclusive); a null amount fails either."""
-    if above is not None:
-        df = df.filter(F.col(col) > F.lit(above))
-    if at_most is not None:
-        df = df.filter(F.col(col) <= F.lit(at_most))
-    return df
-
-
-def filter_regex(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    """Unanchored case-sensitive regex search on a column."""
-    return df.filter(F.col(col).rlike(pattern))
-
-
 def include_exclude(include: str, exclude: str | None = None, col: str = "description") -> Column:
     """Matches ``include`` and not ``exclude``; null text never matches."""
     c = F.col(col)
@@ -73,43 +53,6 @@ def include_exclude(include: str, exclude: str | None = None, col: str = "descri
     return cond
 
 
-def match_include_exclude(df: DataFrame, include: str, exclude: str | None = None, col: str = "description") -> DataFrame:
-    return df.filter(include_exclude(include, exclude, col))
-
-
-def match_rule(df: DataFrame, rule: Rule) -> DataFrame:
-    """Rows where the rule is true; false and null both drop the row."""
-    return df.filter(predicate(rule))
-
-
-def combine_rules(df: DataFrame, keep: Rule | None = None, reject: Rule | None = None) -> DataFrame:
-    """Rows where ``keep AND NOT reject`` is true under three-valued logic."""
-    cond = F.lit(True)
-    if keep is not None:
-        cond = cond & predicate(keep)
-    if reject is not None:
-        cond = cond & ~predicate(reject)
-    return df.filter(cond)
-
-
-def filter_not_null(df: DataFrame, *cols: str) -> DataFrame:
-    for c in cols:
-        df = df.filter(F.col(c).isNotNull())
-    return df
-
-
-def filter_aggregates(df: DataFrame, condition: Column | str) -> DataFrame:
-    """HAVING-style test on aggregate columns (use ``safe_ratio`` for ratios)."""
-    return df.filter(predicate(condition))
-
-
-def project_rename(df: DataFrame, mapping: dict[str, str | Column]) -> DataFrame:
-    """Select exactly the given output columns, each from a name or an expression."""
-    return df.select(
-        *[(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in mapping.items()]
-    )
-
-
 def prepare_transactions(
     df: DataFrame,
     start: dt.date | str,

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def outer_join_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -29,8 +28,3 @@ def outer_join_using(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     gives two rows.
     """
     return left.join(right, list(keys), "full")
-
-
-def fill_zero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Replace nulls in measure columns with 0; keys are never touched."""
-    return df.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in cols else F.col(c) for c in df.columns])

@@ -46,14 +46,6 @@ def envelope(*periods: Period) -> Period:
     return Period(min(p.start for p in periods), max(p.end for p in periods))
 
 
-def filter_period_envelope(df: DataFrame, good: Period, bad: Period, date_col: str = "txn_date") -> DataFrame:
-    """Rows dated from the earliest start to the latest end, inclusive.
-
-    A plain range on the bare date column, so Spark pushes it into the scan.
-    """
-    return df.filter(envelope(good, bad).contains(date_col))
-
-
 def filter_date_bounds(
     df: DataFrame,
     start: dt.date | str | None = None,
@@ -78,10 +70,3 @@ def period_label(good: Period, bad: Period, date_col: str = "txn_date") -> Colum
     return F.when(good.contains(date_col), F.lit(GOOD_PERIOD)).when(
         bad.contains(date_col), F.lit(BAD_PERIOD)
     )
-
-
-def label_periods(df: DataFrame, good: Period, bad: Period, date_col: str = "txn_date") -> DataFrame:
-    """Add ``period_type`` and drop rows in neither period (null dates included)."""
-    return df.withColumn("period_type", period_label(good, bad, date_col)).filter(
-        F.col("period_type").isNotNull()
-    )

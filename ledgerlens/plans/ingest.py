@@ -23,16 +23,15 @@ once, not before and after the exchange.
 
 from __future__ import annotations
 
-import json
-import uuid
+import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import utc_date
 from ledgerlens.functions.text import trimmed
-from ledgerlens.sources.storage import table_exists
 from ledgerlens.sources.tables import CARD_COLUMNS, CARD_TXNS_DDL
 
 VALID_TYPES = ["debit", "credit"]
@@ -79,171 +78,77 @@ def clean_card_txns(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return latest_versions(good), bad
 
 
-def merge_versions(target: DataFrame | None, batch_good: DataFrame) -> DataFrame:
-    """Upsert good batch rows into a clean table: the later version wins per ``txn_id``."""
-    if target is None:
-        return latest_versions(batch_good)
-    return latest_versions(target.unionByName(batch_good.select(*target.columns)))
+# Batches of a growing feed ------------------------------------------------
 
 
-# Batch merging with a commit log ------------------------------------------
-
-
-COMMIT_SCHEMA = "seq BIGINT, batch STRING, snapshot STRING, extra STRING"
-CLEAN_SCHEMA = CARD_TXNS_DDL
+def posting_day(col: str = "posted_at") -> Column:
+    """UTC day a row was posted; rows without a time share the first day of 1970."""
+    return F.coalesce(utc_date(col), F.lit(dt.date(1970, 1, 1)))
 
 
-class BatchLog:
-    """Commit log of an upserted table, kept beside it.
+def write_batches(rows: DataFrame, path: str, key: str) -> None:
+    """Save ``rows`` with a folder per batch, replacing only the batches among them.
 
-    The table is a compacted *base* plus the batch files appended since; its
-    rows are the latest version per ``txn_id`` over all of them.  A commit
-    first writes its batch file (only the batch's rows) and then appends a
-    small commit record naming the base and every batch file since.  Files
-    without a commit record (a run stopped mid-write) are never read, and
-    their batch is redone.  Every ``compact_every`` batches the base and the
-    batch files are compacted into a new base, so a commit costs the size of
-    its batch and compaction is spread over many commits.
+    Writing a batch again, after a stop or because it has grown, so never repeats a
+    row.  Large batches are written by several tasks.
     """
+    (
+        rows.hint("rebalance", F.col(key))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(key)
+        .parquet(path)
+    )
 
-    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 16):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.compact_every = compact_every
-
-    @property
-    def commits(self) -> str:
-        return f"{self.folder}/_commits"
-
-    def last(self) -> dict | None:
-        if not table_exists(self.spark, self.commits, "json"):
-            return None
-        rows = (
-            self.spark.read.schema(COMMIT_SCHEMA)
-            .json(self.commits)
-            .orderBy(F.desc("seq"))
-            .limit(1)
-            .collect()
-        )
-        return rows[0].asDict() if rows else None
-
-    def snapshot_path(self, kind: str = "snapshots") -> str:
-        return f"{self.folder}/{kind}/{uuid.uuid4().hex}"
-
-    def commit(self, seq: int, batch: str, snapshot: str, extra: dict | None = None) -> None:
-        record = json.dumps({"seq": seq, "batch": batch, "snapshot": snapshot, "extra": json.dumps(extra or {})})
-        (
-            self.spark.createDataFrame([(record,)], "value string")
-            .coalesce(1)
-            .write.mode("append")
-            .text(self.commits)
-        )
-
-    def table(self, state: dict | None = None) -> DataFrame | None:
-        """The committed table: one row per ``txn_id``, its latest version."""
-        state = state if state is not None else self.last()
-        if state is None:
-            return None
-        parts = _parts(state)
-        rows = self.spark.read.schema(CLEAN_SCHEMA).parquet(*parts)
-        return rows if len(parts) == 1 else latest_versions(rows)
-
-    def rows_of(self, state: dict | None, ids: DataFrame) -> DataFrame | None:
-        """Committed latest versions of the given ids only, without de-duplicating the whole table."""
-        if state is None:
-            return None
-        rows = self.spark.read.schema(CLEAN_SCHEMA).parquet(*_parts(state)).join(ids, "txn_id", "left_semi")
-        return latest_versions(rows)
-
-    def append(self, state: dict | None, seq: int, batch: str, good: DataFrame, extra: dict | None = None) -> dict:
-        """Commit a batch's good rows; compact when enough batch files have piled up."""
-        base = state["snapshot"] if state else ""
-        deltas = list(_extra(state).get("deltas", []))
-        path = self.snapshot_path("batches")
-        latest_versions(good).write.mode("errorifexists").parquet(path)
-        deltas.append(path)
-        if len(deltas) >= self.compact_every:
-            compacted = self.snapshot_path("base")
-            parts = ([base] if base else []) + deltas
-            latest_versions(self.spark.read.schema(CLEAN_SCHEMA).parquet(*parts)).write.mode(
-                "errorifexists"
-            ).parquet(compacted)
-            base, deltas = compacted, []
-        record = {**(extra or {}), "deltas": deltas}
-        self.commit(seq, batch, base, record)
-        return {"seq": seq, "batch": batch, "snapshot": base, "extra": json.dumps(record)}
-
-
-def _extra(state: dict | None) -> dict:
-    return json.loads(state["extra"]) if state and state.get("extra") else {}
-
-
-def _parts(state: dict) -> list[str]:
-    return ([state["snapshot"]] if state["snapshot"] else []) + list(_extra(state).get("deltas", []))
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows saved by ``write_batches``; none if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
-def posting_day(col: str = "posted_at") -> Column:
-    return utc_date(col)
+
+def split_batches(rows: DataFrame, folder: str, key: str) -> None:
+    """Validate batches: good rows go to ``<folder>/good``, bad ones with a reason to ``<folder>/quarantine``."""
+    good, bad = split_valid(rows)
+    write_batches(good, f"{folder}/good", key)
+    write_batches(bad, f"{folder}/quarantine", key)
 
 
-def write_quarantine(bad: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Replace the quarantined rows of the batch ``bad`` came from.
+def clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table of all batches: one row per ``txn_id``, its latest version.
 
-    Partitioned by posting day (or by micro-batch id, for streams) with
-    dynamic overwrite, so redoing a batch after a stop replaces its rows
-    instead of adding them twice.
+    The version is chosen on reading, by one aggregation, so a batch costs no more
+    than writing its own rows.
     """
-    if batch_id is not None:
-        rows, key = bad.drop("_day").withColumn("_batch", F.lit(batch_id)), "_batch"
-    else:
-        rows, key = (bad if "_day" in bad.columns else bad.withColumn("_day", posting_day())), "_day"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
-
-
-def merge_card_batches(
-    raw: DataFrame,
-    folder: str,
-    days_per_commit: int = 1,
-    max_commits: int | None = None,
-    compact_every: int = 16,
-) -> DataFrame:
-    """Upsert the card feed into a clean table one posting day at a time.
-
-    Batches are the UTC calendar days of ``posted_at``, applied in day
-    order.  Each batch is validated (bad rows written to
-    ``<folder>/quarantine`` under their posting day) and merged by
-    ``txn_id``; ``days_per_commit`` consecutive day batches may share one
-    commit.  A commit writes only its batch's rows (see ``BatchLog``).  The
-    commit log records every committed day with its row count.  A rerun takes
-    the days that are new or have grown since, so a day that was still loading
-    is merged again; merging a row twice changes nothing, and neither does
-    running a finished merge again.  ``max_commits`` stops early (a planned stop).
-
-    The day list is small (one row per posting day) and is the only data
-    brought to the driver.
+    return latest_versions(read_batches(spark, f"{folder}/good", CARD_TXNS_DDL))
+
+
+def merge_card_batches(raw: DataFrame, folder: str, max_days: int | None = None) -> DataFrame:
+    """Bring every posting day of the card feed that is new or has grown into the clean table.
+
+    Each UTC day of ``posted_at`` is a batch, and ``<folder>/merged`` records its row
+    count once its rows are saved.  A rerun takes the days without such a record, which
+    are those that are new, were interrupted or have grown.  The latest version wins on
+    reading, so the order of the days does not matter and good rows saved again change
+    nothing; bad rows replace those of their day.  ``max_days`` stops early (a planned
+    stop).
+
+    The list of days is small and the only data brought to the driver.
     """
     spark = raw.sparkSession
-    log = BatchLog(spark, folder, compact_every)
-    state = log.last()
     staged = raw.withColumn("_day", posting_day())
-    done = dict(_extra(state).get("days", {}))
-    # Each commit picks its days from the feed; keep the stamped feed for
-    # this run instead of re-reading it per commit (a lost block is
-    # recomputed from the feed).
-    staged = staged.persist()
-    sizes = {r["_day"]: r["count"] for r in staged.groupBy("_day").count().collect()}
-    days = sorted(d for d, n in sizes.items() if done.get(d.isoformat()) != n)
-    seq = state["seq"] if state else 0
-    groups = [days[i : i + days_per_commit] for i in range(0, len(days), days_per_commit)]
-    for n, group in enumerate(groups):
-        if max_commits is not None and n >= max_commits:
-            break
-        good, bad = split_valid(staged.filter(F.col("_day").isin(group)))
-        write_quarantine(bad, f"{folder}/quarantine")
-        seq += 1
-        done |= {d.isoformat(): sizes[d] for d in group}
-        state = log.append(state, seq, group[-1].isoformat(), good.drop("_day"), {"days": done})
-    staged.unpersist()
-    if state is None:
-        return latest_versions(split_valid(raw)[0].limit(0))
-    return log.table(state)
+    merged = read_batches(spark, f"{folder}/merged", "_day DATE, rows BIGINT")
+    sizes = staged.groupBy("_day").agg(F.count(F.lit(1)).alias("rows"))
+    pending = sizes.join(merged, ["_day", "rows"], "left_anti").orderBy("_day").collect()[:max_days]
+    if pending:
+        days = spark.createDataFrame(pending, "_day DATE, rows BIGINT").coalesce(1)
+        # A plain range lets the scan skip other days; a day's margin covers every time zone.
+        first, last = pending[0]["_day"] - dt.timedelta(1), pending[-1]["_day"] + dt.timedelta(2)
+        near = F.col("posted_at").between(F.lit(first), F.lit(last)) | F.col("posted_at").isNull()
+        good, bad = split_valid(staged.where(near).join(F.broadcast(days.drop("rows")), "_day", "left_semi"))
+        good.drop("_day").write.mode("append").parquet(f"{folder}/good")
+        write_batches(bad, f"{folder}/quarantine", "_day")
+        days.write.mode("append").parquet(f"{folder}/merged")
+    return clean_table(spark, folder)

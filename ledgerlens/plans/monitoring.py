@@ -130,7 +130,7 @@ def top_descriptions(card: DataFrame, k: int = 20) -> DataFrame:
     """
     rows = card.filter(F.col("primary_merchant").isNotNull()).select(
         merchant_key("primary_merchant").alias("merchant"),
-        F.upper(F.trim(F.col("description"))).alias("text"),
+        merchant_key("description").alias("text"),
     )
     counts = rows.groupBy("merchant", "text").agg(F.count(F.lit(1)).alias("count_approx"))
     w = Window.partitionBy("merchant").orderBy(F.desc("count_approx"), F.asc("text"))

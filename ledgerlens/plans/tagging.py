@@ -46,12 +46,13 @@ def held_out(txn_id: str = "txn_id") -> Column:
     return F.md5(F.col(txn_id).cast("string")).endswith("0")
 
 
-def fit(card: DataFrame, most_words: int = 1 << 17, most_labels: int = 10_000) -> PipelineModel | None:
+def fit(card: DataFrame, most_words: int = 1 << 24, most_labels: int = 10_000) -> PipelineModel | None:
     """Train on tagged rows that are not held out; None without any such row.
 
-    Labels are trimmed, upper-cased tags.  Of more than ``most_words`` different words
-    the most frequent are used; words of a single row are left out.  The words are
-    saved once, because each part of the model reads them.
+    Labels are trimmed, upper-cased tags.  Words of a single row are left out; all
+    others are used, and more than ``most_words`` of them are an error, because dropping
+    the rarest would cost rare merchants their words.  The words are saved once,
+    because each part of the model reads them.
     """
     tagged = card.where(F.col("primary_merchant").isNotNull() & ~held_out()).select("description", "primary_merchant")
     training = cut_lineage(
@@ -62,10 +63,14 @@ def fit(card: DataFrame, most_words: int = 1 << 17, most_labels: int = 10_000) -
         raise ValueError(f"more than {most_labels} merchants: raise most_labels")
     if not labels:
         return None
+    repeated = training.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
+    words = repeated.limit(most_words + 1).count()
+    if words > most_words:
+        raise ValueError(f"more than {most_words} different words: raise most_words")
     return Pipeline(
         stages=[
             StringIndexer(inputCol="label", outputCol="class", handleInvalid="keep"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=most_words, minDF=2, binary=True),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=max(words, 1), minDF=2, binary=True),
             NaiveBayes(labelCol="class", modelType="complement", smoothing=0.1),
         ]
     ).fit(training)

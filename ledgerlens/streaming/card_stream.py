@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import predicate
-from ledgerlens.functions.text import merchant_key
 from ledgerlens.operators.filters import filter_txn_types, prepare_transactions
-from ledgerlens.plans.ingest import BatchLog, latest_versions, split_valid, write_quarantine
+from ledgerlens.plans.ingest import clean_table, read_batches, split_batches, write_batches
+from ledgerlens.plans.monitoring import merchant_daily_totals
 from ledgerlens.plans.rules import rule_trend
-from ledgerlens.sources.storage import read_saved
+from ledgerlens.sources.storage import overwrite_table
 from ledgerlens.sources.tables import CARD_TXNS_DDL
 
-TOTAL_KEYS = ["merchant", "txn_date"]
-
 
-def feed_path(path: str) -> str:
+def feed_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as an exact glob."""
-    if os.path.isfile(path):
+    files = spark.read.schema(CARD_TXNS_DDL).parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rsplit("/", 1)[-1] == name:
         return path[:-1] + f"[{path[-1]}]"
     return path
 
@@ -31,7 +28,7 @@ def read_card_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     reader = spark.readStream.schema(CARD_TXNS_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(feed_path(source))
+    return reader.parquet(feed_path(spark, source))
 
 
 def _run(stream_writer, checkpoint: str, available_now: bool) -> None:
@@ -42,19 +39,9 @@ def _run(stream_writer, checkpoint: str, available_now: bool) -> None:
         query.awaitTermination()
 
 
-def upsert_clean(batch: DataFrame, batch_id: int, folder: str) -> None:
-    """Validate a micro-batch, quarantine bad rows and upsert good ones by ``txn_id``.
-
-    Only the batch's rows are written (see ``BatchLog``); a replayed batch
-    id is already committed and skipped.
-    """
-    log = BatchLog(batch.sparkSession, folder)
-    state = log.last()
-    if state is not None and state["seq"] >= batch_id + 1:
-        return
-    good, bad = split_valid(batch)
-    write_quarantine(bad, f"{folder}/quarantine", batch_id)
-    log.append(state, batch_id + 1, str(batch_id), good)
+def save_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Validate a micro-batch and save it under its id; a batch that is sent again replaces itself."""
+    split_batches(batch.withColumn("_batch", F.lit(batch_id)), folder, "_batch")
 
 
 def ingest_card_stream(
@@ -68,59 +55,12 @@ def ingest_card_stream(
 
     Late rows count however late they arrive: the version choice (latest
     ``posted_at``, then amount, then description) does not depend on arrival
-    order.  Returns the committed table once the available input is done.
+    order.  Returns the table once the available input is done.
     """
     stream = read_card_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: upsert_clean(df, bid, folder))
+    writer = stream.writeStream.foreachBatch(lambda df, bid: save_batch(df, bid, folder))
     _run(writer, f"{folder}/_checkpoint", available_now)
-    table = BatchLog(spark, folder).table()
-    if table is None:
-        return latest_versions(split_valid(spark.createDataFrame([], CARD_TXNS_DDL))[0])
-    return table
-
-
-def _tagged_totals(rows: DataFrame, sign: int) -> DataFrame:
-    tagged = rows.filter(F.col("primary_merchant").isNotNull()).withColumn("merchant", merchant_key("primary_merchant"))
-    return tagged.groupBy(*TOTAL_KEYS).agg(
-        (F.sum("amount") * F.lit(sign)).cast("decimal(28,2)").alias("dollars"),
-        (F.count(F.lit(1)) * F.lit(sign)).alias("transactions"),
-    )
-
-
-def upsert_totals(batch: DataFrame, batch_id: int, folder: str, max_broadcast_ids: int = 1_000_000) -> None:
-    """Upsert a micro-batch into the clean table and move the daily totals by the change.
-
-    For the transactions the batch touches, the totals lose their previous
-    version and gain their new one, so a restatement replaces the earlier
-    amount and a repeat counts once.  Previous versions are looked up for
-    the touched ids only (the id list is broadcast after a bounded count),
-    so a batch never de-duplicates the whole table.  Clean table and totals
-    are committed together.
-    """
-    spark = batch.sparkSession
-    log = BatchLog(spark, folder)
-    state = log.last()
-    if state is not None and state["seq"] >= batch_id + 1:
-        return
-    good, bad = split_valid(batch)
-    write_quarantine(bad, f"{folder}/quarantine", batch_id)
-    touched = good.select("txn_id").distinct()
-    if touched.limit(max_broadcast_ids + 1).count() <= max_broadcast_ids:
-        touched = F.broadcast(touched)
-    before = log.rows_of(state, touched)
-    after = latest_versions(good if before is None else before.unionByName(good.select(*before.columns)))
-    delta = _tagged_totals(after, 1)
-    if before is not None:
-        delta = delta.unionByName(_tagged_totals(before, -1))
-        delta = delta.unionByName(read_saved(spark, json.loads(state["extra"])["totals"]))
-    totals = (
-        delta.groupBy(*TOTAL_KEYS)
-        .agg(F.sum("dollars").cast("decimal(28,2)").alias("dollars"), F.sum("transactions").alias("transactions"))
-        .filter(F.col("transactions") > 0)
-    )
-    totals_path = log.snapshot_path("totals")
-    totals.write.mode("errorifexists").parquet(totals_path)
-    log.append(state, batch_id + 1, str(batch_id), good, {"totals": totals_path})
+    return clean_table(spark, folder)
 
 
 def merchant_daily_totals_stream(
@@ -132,25 +72,12 @@ def merchant_daily_totals_stream(
 ) -> DataFrame:
     """Maintain dollars and transactions per tagged merchant and day from the card stream.
 
-    Each transaction counts once, in the version the clean table keeps.
+    Each transaction counts once, in the version the clean table keeps, so the totals
+    are an aggregation over that table; they are saved when the available input is done.
     """
-    stream = read_card_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: upsert_totals(df, bid, folder))
-    _run(writer, f"{folder}/_checkpoint", available_now)
-    last = BatchLog(spark, folder).last()
-    if last is None:
-        return spark.createDataFrame([], "merchant string, txn_date date, dollars decimal(28,2), transactions bigint")
-    return read_saved(spark, json.loads(last["extra"])["totals"])
-
-
-def _replace_result(batch: DataFrame, batch_id: int, folder: str) -> None:
-    log = BatchLog(batch.sparkSession, folder)
-    last = log.last()
-    if last is not None and last["seq"] >= batch_id + 1:
-        return
-    path = log.snapshot_path("results")
-    batch.write.mode("errorifexists").parquet(path)
-    log.commit(batch_id + 1, str(batch_id), path)
+    clean = ingest_card_stream(spark, source, folder, max_files_per_trigger, available_now)
+    totals = merchant_daily_totals(clean).withColumn("dollars", F.col("dollars").cast("decimal(28,2)"))
+    return overwrite_table(totals, f"{folder}/totals")
 
 
 def rule_trend_stream(
@@ -175,9 +102,12 @@ def rule_trend_stream(
     stream = read_card_stream(spark, source, max_files_per_trigger)
     captured = filter_txn_types(prepare_transactions(stream, start).filter(predicate(wide_rule)))
     counts = rule_trend(captured, old_rule, new_rule, since)
-    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, bid: _replace_result(df, bid, folder))
-    _run(writer, f"{folder}/_checkpoint", available_now)
-    last = BatchLog(spark, folder).last()
-    if last is None:
-        return spark.createDataFrame([], "week date, rule string, transactions bigint")
-    return read_saved(spark, last["snapshot"])
+    results = f"{folder}/results"
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        write_batches(batch.withColumn("_batch", F.lit(batch_id)), results, "_batch")
+
+    _run(counts.writeStream.outputMode("complete").foreachBatch(save), f"{folder}/_checkpoint", available_now)
+    saved = read_batches(spark, results, "week DATE, rule STRING, transactions BIGINT, _batch INT")
+    latest = saved.agg(F.max("_batch")).first()[0]
+    return saved.where(F.col("_batch") == F.lit(latest)).drop("_batch")

@@ -46,14 +46,24 @@ def test_clean_keeps_latest_good_version(spark):
 
 def test_batch_merge_resumes_and_matches_load(spark):
     feed = _feed(spark)
-    expected = _rows(ingest.clean_card_txns(feed)[0])
+    clean, bad = ingest.clean_card_txns(feed)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert ingest.merge_card_batches(feed, folder, max_days=2).count() < clean.count()
+    assert _rows(ingest.merge_card_batches(feed, folder)) == _rows(clean)
+    assert _rows(ingest.merge_card_batches(feed, folder)) == _rows(clean)
+    quarantine = spark.read.parquet(f"{folder}/quarantine")
+    assert sorted(r.reason for r in quarantine.collect()) == sorted(r.reason for r in bad.collect())
+
+
+def test_a_day_written_but_not_recorded_is_merged_once(spark):
+    feed = _feed(spark)
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    partial = ingest.merge_card_batches(feed, folder, days_per_commit=1, max_commits=2)
-    assert partial.count() < len(expected)
-    assert _rows(ingest.merge_card_batches(feed, folder, days_per_commit=1)) == expected
-    assert _rows(ingest.merge_card_batches(feed, folder, days_per_commit=3)) == expected
-    other = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    assert _rows(ingest.merge_card_batches(feed, other, days_per_commit=2)) == expected
+    # What a run leaves behind that stops between writing a day and recording it.
+    good, bad = ingest.split_valid(feed.withColumn("_day", ingest.posting_day()))
+    good.drop("_day").write.parquet(f"{folder}/good")
+    ingest.write_batches(bad, f"{folder}/quarantine", "_day")
+    assert _rows(ingest.merge_card_batches(feed, folder)) == _rows(ingest.clean_card_txns(feed)[0])
+    assert spark.read.parquet(f"{folder}/quarantine").count() == ingest.split_valid(feed)[1].count()
 
 
 def test_stream_over_many_files_with_restart(spark):
@@ -88,13 +98,3 @@ def test_stream_over_many_files_with_restart(spark):
         ("ACME", D(2024, 1, 3)): (Decimal("1.00"), 1),
         ("ACME", D(2024, 1, 5)): (Decimal("3.00"), 1),
     }
-
-
-def test_compaction_keeps_the_table(spark):
-    feed = _feed(spark)
-    expected = _rows(ingest.clean_card_txns(feed)[0])
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    ingest.merge_card_batches(feed, folder, days_per_commit=1, max_commits=3, compact_every=2)
-    state = ingest.BatchLog(spark, folder).last()
-    assert state["snapshot"]
-    assert _rows(ingest.merge_card_batches(feed, folder, days_per_commit=1, compact_every=2)) == expected

@@ -61,7 +61,7 @@ def test_ratios_never_raise_and_round_half_away(spark, pairs):
         else:
             exact = Decimal(repr(float(a) / float(b) - 1.0))
             expected = float(exact.quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
-            assert abs(r.p - expected) <= 1e-4
+            assert abs(r.p - expected) <= 1e-9
 
 
 def test_rule_sets_partition_the_capture(spark, sf0001):

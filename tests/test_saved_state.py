@@ -24,12 +24,12 @@ def _rows(df):
 def test_a_day_that_was_still_loading_is_merged_again(spark, sf0001):
     feed = cut_lineage(read_table(spark, sf0001, "card_txns").limit(400))
     folder, half = _scratch(), feed.where(F.pmod(F.xxhash64("txn_id"), F.lit(2)) == 0)
-    ingest.merge_card_batches(half, folder, days_per_commit=500)
-    merged = ingest.merge_card_batches(feed, folder, days_per_commit=500)
+    ingest.merge_card_batches(half, folder)
+    merged = ingest.merge_card_batches(feed, folder)
     assert _rows(merged) == _rows(ingest.clean_card_txns(feed)[0])
-    before = ingest.BatchLog(spark, folder).last()["seq"]
-    ingest.merge_card_batches(feed, folder, days_per_commit=500)
-    assert ingest.BatchLog(spark, folder).last()["seq"] == before
+    files = spark.read.parquet(f"{folder}/good").inputFiles()
+    ingest.merge_card_batches(feed, folder)
+    assert spark.read.parquet(f"{folder}/good").inputFiles() == files
 
 
 def test_report_covers_a_grown_feed(spark, sf0001):

@@ -41,3 +41,8 @@ def test_words_and_unknown_texts(spark, sf001):
     model = fit(read_table(spark, sf001, "card_txns"))
     assert apply_model(unknown, model).where("suggested_merchant IS NOT NULL").count() == 0
     assert apply_model(unknown, fit(read_table(spark, sf001, "card_txns").limit(0))).count() == 3
+
+
+def test_too_many_words_are_an_error_rather_than_left_out(spark, sf0001):
+    with pytest.raises(ValueError, match="most_words"):
+        fit(read_table(spark, sf0001, "card_txns"), most_words=20)
