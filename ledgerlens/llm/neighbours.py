@@ -10,6 +10,7 @@ neighbours most likely lie.  What the tables find is ranked by exact distance.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -108,7 +109,7 @@ def _compare(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def nearest(one: pd.DataFrame, two: pd.DataFrame) -> pd.DataFrame:
         return _nearest(one, two, k) if len(one) and len(two) else pd.DataFrame(columns=["query_id", "vec_id", "score"])
 
-    by = ["bucket", "slice"]
+    by = ["bucket", "slice", "part"]
     return queries.groupBy(*by).cogroup(rows.groupBy(*by)).applyInPandas(nearest, FOUND)
 
 
@@ -120,31 +121,44 @@ def nearest_neighbours(
     vector: str = "embedding",
     slice_rows: int = 20_000,
     sample_rows: int = 5_000,
+    most_lengths: int = 100,
     **settings,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query, as ``query_id, rank, vec_id, score``.
 
     ``score`` is the Euclidean distance of the original vectors in double precision;
     ties go to the smaller id, and a query never finds its own id.  Vectors that are
-    null, all zero, or hold null or non-finite numbers take no part, nor do those of
-    another length than the first of the sample.  Equal vectors are all found.
-    Every vector is indexed; only the width of the cells comes from a sample of
+    null, all zero, or hold null or non-finite numbers take no part.  Vectors of
+    different length have no distance: each length has an index of its own, and more
+    than ``most_lengths`` of them are an error.  Equal vectors are all found.  Every
+    vector is indexed; only the width of the cells comes from a sample of
     ``sample_rows``.  Queries whose buckets hold fewer than ``k`` others are compared
-    with all vectors.  A bucket of more than ``slice_rows`` is compared in slices of
-    about that size, so that no task holds more.  ``settings`` go to ``fit_tables``.
+    with all vectors.  A bucket of more than ``slice_rows`` vectors or queries is
+    compared in slices of about that size, so that no task holds more.  ``settings`` go
+    to ``fit_tables``.
     """
-    spark = vectors.sparkSession
-    good = vectors.where(usable(vector))
+    good, asked = vectors.where(usable(vector)), queries.where(usable(vector))
+    lengths = [r.n for r in good.select(F.size(vector).alias("n")).distinct().limit(most_lengths + 1).collect()]
+    if len(lengths) > most_lengths:
+        raise ValueError(f"vectors of more than {most_lengths} lengths: raise most_lengths")
+    found = [
+        _search(
+            *(rows.where(F.size(vector) == n) for rows in (good, asked)), k, key, vector, slice_rows, sample_rows, settings
+        )
+        for n in sorted(lengths)
+    ]
+    nothing = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, found) if found else nothing
+
+
+def _search(
+    good: DataFrame, queries: DataFrame, k: int, key: str, vector: str, slice_rows: int, sample_rows: int, settings: dict
+) -> DataFrame:
+    """Neighbours among usable vectors of one length."""
     drawn = good.orderBy(F.xxhash64(key), key).limit(sample_rows).select(F.col(vector).cast("array<double>")).collect()
-    if not drawn:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = len(drawn[0][0])
-    tables = fit_tables(np.array([x[0] for x in drawn if len(x[0]) == width]), **settings)
-    good = good.where(F.size(vector) == width)
+    tables = fit_tables(np.array([x[0] for x in drawn]), **settings)
     rows = settle(distinct_vectors(good, key, vector, k), "vectors")
-    asked = queries.where(usable(vector) & (F.size(vector) == width)).select(
-        F.col(key).alias("query_id"), F.col(vector).cast("array<double>").alias("vector")
-    )
+    asked = queries.select(F.col(key).alias("query_id"), F.col(vector).cast("array<double>").alias("vector"))
 
     @F.pandas_udf("array<long>")
     def buckets(batch: pd.Series) -> pd.Series:
@@ -156,20 +170,31 @@ def nearest_neighbours(
             return batch
         return pd.Series(list(tables.visits(np.array(batch.tolist())).transpose(1, 0, 2).reshape(len(batch), -1)))
 
-    def compare(rows: DataFrame, asking: DataFrame, largest: int) -> DataFrame:
-        slices = max(1, -(-largest // slice_rows))
-        part = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(slices)).cast("int")
-        every = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
-        return _compare(rows.withColumn("slice", part), asking.withColumn("slice", every), k)
+    def slices(largest: int) -> int:
+        return max(1, -(-largest // slice_rows))
+
+    def compare(rows: DataFrame, asking: DataFrame, most_rows: int, most_queries: int) -> DataFrame:
+        """Each slice of a bucket's vectors meets each slice of its queries in one task."""
+        across, down = slices(most_rows), slices(most_queries)
+        row_slice = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(across)).cast("int")
+        query_slice = F.pmod(F.xxhash64("query_id"), F.lit(down)).cast("int")
+        every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        return _compare(
+            rows.withColumn("slice", row_slice).withColumn("part", every(down)),
+            asking.withColumn("part", query_slice).withColumn("slice", every(across)),
+            k,
+        )
+
+    def largest(rows: DataFrame) -> int:
+        return rows.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
 
     indexed = rows.select("ids", "vector", F.explode(F.array_distinct(buckets("vector"))).alias("bucket"))
     asking = asked.select("query_id", "vector", F.explode(F.array_distinct(visits("vector"))).alias("bucket"))
-    largest = indexed.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
-    found = settle(compare(indexed, asking, largest).distinct(), "neighbours")
+    found = settle(compare(indexed, asking, largest(indexed), largest(asking)).distinct(), "neighbours")
 
     full = found.groupBy("query_id").count().where(F.col("count") >= k)
     short = asked.join(full, "query_id", "left_anti").withColumn("bucket", F.lit(0))
-    rest = compare(rows.withColumn("bucket", F.lit(0)), short, rows.count())
+    rest = compare(rows.withColumn("bucket", F.lit(0)), short, rows.count(), short.count())
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         found.union(rest)

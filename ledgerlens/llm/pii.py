@@ -36,7 +36,8 @@ _NOT_DIGIT = re.compile(r"[^0-9]+")
 FEATURES = 1 << 12
 #: Characters whose nodes are held in memory together; a longer text is held alone.
 BLOCK = 200_000
-TURNS = 8
+#: Messages count as settled when none changes by more than this.
+SETTLED = 1e-3
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -64,7 +65,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Well-formed items as (kind, start, end), by kind and place."""
     spans = [(0, a, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split(".")):
+        parts = [x.lstrip("0") or "0" for x in m[0].split(".")]
+        if all(len(x) <= 3 and int(x) <= 255 for x in parts):
             spans.append((1, *m.span()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -93,17 +95,31 @@ def _item(word: str) -> str:
 
 
 def _node_features(word: str, before: str) -> list[int]:
-    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", word))[:40]
+    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", word))
     digits = len(_NOT_DIGIT.sub("", word))
-    named = (f"s{shape}", f"d{min(digits, 24)}", f"b{before[-12:].lower()}", f"l{min(len(word), 48) // 4}")
+    named = (f"s{shape}", f"d{min(digits, 24)}", f"b{before.lower()}", f"l{min(len(word), 48) // 4}")
     return [zlib.crc32(x.encode("utf-8", "replace")) % FEATURES for x in named]
 
 
+def _word_before(text: str, at: int) -> str:
+    end = at
+    while end and text[end - 1].isspace():
+        end -= 1
+    start = end
+    while start and not text[start - 1].isspace():
+        start -= 1
+    return text[start:end]
+
+
 def build_graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Graph:
-    """Nodes and ties of whole texts.  Equal items are tied in a row, not all to all."""
+    """Nodes and ties of whole texts.
+
+    Equal items are all tied to the first of them, so any two are at most two ties apart
+    however often a text repeats the item.
+    """
     places, features, labels, near, alike = [], [], [], [], []
     for doc, (text, known) in enumerate(zip(texts, spans, strict=True)):
-        last: dict[str, int] = {}
+        seen: dict[str, int] = {}
         first, by_start, at = len(places), sorted(known, key=lambda s: s[1]), 0
         for m in _NODE.finditer(text):
             word = _TAIL.sub("", _HEAD.sub("", m[0]))
@@ -114,16 +130,14 @@ def build_graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Gr
             while at < len(by_start) and by_start[at][2] <= start:
                 at += 1
             kind = by_start[at][0] + 1 if at < len(by_start) and by_start[at][1] < end else 0
-            before = text[max(0, m.start() - 13) : m.start()].split()
             places.append((doc, start, end))
-            features.append(_node_features(word, before[-1] if before else ""))
+            features.append(_node_features(word, _word_before(text, m.start())))
             labels.append(kind)
             if node > first:
                 near.append((node - 1, node))
-            item = _item(word)
-            if item in last:
-                alike.append((last[item], node))
-            last[item] = node
+            first_alike = seen.setdefault(_item(word), node)
+            if first_alike != node:
+                alike.append((first_alike, node))
     return Graph(
         places,
         np.array(features, np.int64).reshape(-1, 4),
@@ -145,6 +159,9 @@ class RandomField:
         """Label probabilities per node after loopy message passing.
 
         Nodes that a pattern has settled keep their label and inform the others.
+        Messages are passed until they stop changing.  Without loops that takes as many
+        turns as the longest chain of ties; messages that then still swing in a loop are
+        averaged with the turn before, more and more, until they rest.
         """
         own = self.node[graph.features].sum(1)
         settled = graph.labels > 0
@@ -157,10 +174,13 @@ class RandomField:
         table = np.concatenate([tables[ties], tables[ties].transpose(0, 2, 1)])
         messages, back = np.zeros((len(source), LABELS)), np.roll(np.arange(len(source)), len(pairs))
         belief = own
-        for _ in range(TURNS if len(pairs) else 0):
+        change, turn = np.inf, 0
+        while len(pairs) and change > SETTLED:
             sent = (belief[source] - messages[back])[:, :, None] + table
             new = np.logaddexp.reduce(sent, axis=1)
-            messages = new - new.max(1, keepdims=True)
+            new -= new.max(1, keepdims=True)
+            step = (new - messages) * min(1.0, 50 / (turn + 1))
+            messages, change, turn = messages + step, np.abs(step).max(), turn + 1
             belief = own + np.stack(
                 [np.bincount(target, messages[:, k], len(own)) for k in range(LABELS)], axis=1
             )
@@ -171,7 +191,7 @@ class RandomField:
 def fit_field(features: np.ndarray, near: np.ndarray, alike: np.ndarray, labels: np.ndarray) -> RandomField:
     """Fit by pseudo-likelihood: each node's label given its features and its ties' labels.
 
-    ``near`` and ``alike`` hold the label of the node before and of the last alike
+    ``near`` and ``alike`` hold the label of the node before and of the first alike
     node (-1: none).  Without nodes all potentials are 0.
     """
     field = [np.zeros((n, LABELS)) for n in (FEATURES, LABELS + 1, LABELS + 1)]
@@ -191,8 +211,14 @@ def fit_field(features: np.ndarray, near: np.ndarray, alike: np.ndarray, labels:
     return RandomField(field[0], field[1][:LABELS], field[2][:LABELS])
 
 
-def train_field(docs: DataFrame, key: str, text: str, most_documents: int = 4000) -> RandomField:
-    """Fit to the pattern labels of at most ``most_documents`` documents, chosen by a hash of the key."""
+def train_field(
+    docs: DataFrame, key: str, text: str, most_documents: int = 4000, most_examples: int = 100_000, most_times: int = 50
+) -> RandomField:
+    """Fit to the pattern labels of at most ``most_documents`` documents, chosen by a hash of the key.
+
+    Equal nodes are one example.  The ``most_examples`` most frequent are used, and each
+    counts at most ``most_times``, so that one common form does not outweigh the others.
+    """
 
     def examples(batches):
         for batch in batches:
@@ -214,10 +240,10 @@ def train_field(docs: DataFrame, key: str, text: str, most_documents: int = 4000
         .groupBy("features", "near", "alike", "label")
         .count()
         .orderBy(F.desc("count"), "features", "near", "alike", "label")
-        .limit(100_000)
+        .limit(most_examples)
         .toPandas()
     )
-    times = np.minimum(rows["count"].to_numpy(), 50)
+    times = np.minimum(rows["count"].to_numpy(), most_times)
     rows = rows.loc[rows.index.repeat(times)]
     features = np.array(rows["features"].tolist(), np.int64).reshape(-1, 4)
     return fit_field(features, *(rows[c].to_numpy() for c in ("near", "alike", "label")))

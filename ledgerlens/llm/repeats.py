@@ -151,6 +151,9 @@ def _flags(bits: bytes, count: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(bits, np.uint8), count=count).astype(bool)
 
 
+LAST_KEY = (1 << 63) - 1  # stands for a null key, as pandas has no null integers
+
+
 def mark_repeats(
     docs: DataFrame,
     key: str,
@@ -170,13 +173,14 @@ def mark_repeats(
     mark = F.xxhash64(F.col(text))
     blocks = docs.select(
         F.pmod(F.xxhash64(F.col(key), mark), F.lit(count)).alias("block"),
-        F.col(key).cast("long").alias("key"),
+        F.coalesce(F.col(key).cast("long"), F.lit(LAST_KEY)).alias("key"),
+        F.col(key).isNull().alias("no_key"),
         F.col(text).alias("text"),
         mark.alias("mark"),
     ).groupBy("block")
 
     def in_order(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values(["key", "mark"], ignore_index=True)
+        return rows.sort_values(["key", "no_key", "mark"], ignore_index=True)
 
     def send_anchors(rows: pd.DataFrame) -> pd.DataFrame:
         anchor, several, places = _Block.of(in_order(rows)["text"], search).anchors(count)
@@ -220,7 +224,7 @@ def mark_repeats(
         content = [search.content(u) for u in block.units]
         offset = np.cumsum([0, *map(len, content)])
         content = np.concatenate(content)
-        name = rows["key"].fillna((1 << 63) - 1).astype("int64").to_numpy()
+        name = rows["key"].to_numpy()
         sent = []
         for p in _by_bucket(s.anchor[wanted], count):
             w = np.sort(wanted[p])
@@ -253,7 +257,7 @@ def mark_repeats(
 
     def apply(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if rows.empty:
-            return pd.DataFrame(columns=["key", *finish(pd.Series([], dtype=object), []).columns])
+            return pd.DataFrame(columns=["key", "no_key", *finish(pd.Series([], dtype=object), []).columns])
         rows = in_order(rows)
         doc, first, last = np.frombuffer(b"".join(found["found"]), "i4").reshape(-1, 3).T
         order = np.argsort(doc, kind="stable")
@@ -267,6 +271,7 @@ def mark_repeats(
             covered.append(np.cumsum(change)[:-1] > 0)
         out = finish(rows["text"], covered)
         out.insert(0, "key", rows["key"])
+        out.insert(1, "no_key", rows["no_key"])
         return out
 
     answers = (
@@ -279,6 +284,7 @@ def mark_repeats(
         "block long, bucket long, anchor binary, key binary, doc binary, first binary, windows binary, content binary",
     )
     found = sent.groupBy("bucket").applyInPandas(compare, "block long, found binary")
-    return (
-        blocks.cogroup(found.groupBy("block")).applyInPandas(apply, f"key long, {schema}").withColumnRenamed("key", key)
+    marked = blocks.cogroup(found.groupBy("block")).applyInPandas(apply, f"key long, no_key boolean, {schema}")
+    return marked.select(
+        F.when(~F.col("no_key"), F.col("key")).alias(key), *[c for c in marked.columns if c not in ("key", "no_key")]
     )
