@@ -15,11 +15,13 @@ import re
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import merchant_key
 from ledgerlens.operators.filters import include_exclude
 from ledgerlens.operators.periods import Period, envelope
 from ledgerlens.plans import dropoff as plan
 from ledgerlens.plans.monitoring import tagged_rows
-from ledgerlens.sources.storage import overwrite_table, workspace
+from ledgerlens.plans.rules import load_rules
+from ledgerlens.sources.storage import cut_lineage, overwrite_table, workspace
 from ledgerlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -42,6 +44,7 @@ BANK_EXCLUDE = "QUILLMARKET|EL QUILL"
 SCOPED_INSTITUTIONS = ("2", "5")
 FIRST_QUARTER = dt.date(2018, 1, 1)
 LAST_QUARTER = dt.date(2024, 7, 1)
+HISTORY = Period(dt.date(2018, 1, 1), dt.date(2024, 12, 31))
 
 
 def _slug(text: str) -> str:
@@ -173,6 +176,33 @@ def dropoff_destinations(
     return plan.dropoff_destinations(overwrite_table(plan.merchant_spending(rows, good, bad), target), thresholds)
 
 
+def dropoff_causes(
+    spark: SparkSession,
+    tables_dir: str,
+    good: Period = GOOD,
+    bad: Period = BAD,
+    thresholds: plan.Thresholds = THRESHOLDS,
+) -> DataFrame:
+    """Why the heavy customers of every merchant with rules were lost, one row per member and panel."""
+    rules: dict[str, list[str]] = {}
+    for rule in load_rules(read_table(spark, tables_dir, "tag_rules").withColumn("merchant", merchant_key("merchant"))):
+        rules.setdefault(rule.merchant, []).extend([rule.predicate] if rule.role == "wide" else [])
+    return plan.dropoff_causes(_card(spark, tables_dir), rules, good, bad, thresholds)
+
+
+def dropoff_periods(
+    spark: SparkSession, tables_dir: str, first: dt.date = HISTORY.start, last: dt.date = HISTORY.end
+) -> DataFrame:
+    """The periods around every merchant's steepest fall, with each panel's transactions."""
+    panel_days = (
+        tagged_rows(_card(spark, tables_dir))
+        .where(Period(first, last).contains("txn_date"))
+        .groupBy("merchant", "panel_id", "txn_date")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return plan.dropoff_periods(cut_lineage(panel_days), first, last)
+
+
 def bank_dropoff_power_users(
     spark: SparkSession,
     tables_dir: str,
@@ -460,3 +490,20 @@ DROPOFF_DESTINATIONS_SQL = """
            sum(amount) FILTER (WHERE good) AS dollars_good, sum(amount) FILTER (WHERE NOT good) AS dollars_bad
     FROM cohort c JOIN tagged t USING (user_id) WHERE c.merchant <> t.merchant GROUP BY ALL
 """
+
+DROPOFF_PERIODS_SQL = """
+    WITH t AS (SELECT upper(trim(primary_merchant, E' \\t\\n\\x0b\\f\\r')) AS merchant, panel_id, txn_date FROM card_txns
+               WHERE primary_merchant IS NOT NULL AND txn_date BETWEEN DATE '2018-01-01' AND DATE '2024-12-31'),
+    n AS (SELECT c.merchant, c.d, count(txn_date) AS n
+          FROM (SELECT merchant, CAST(unnest(generate_series(DATE '2018-01-01', DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS d
+                FROM (SELECT DISTINCT merchant FROM t)) c
+          LEFT JOIN t ON t.merchant = c.merchant AND t.txn_date = c.d GROUP BY ALL),
+    f AS (SELECT merchant, d, 108 * sum(n) OVER (PARTITION BY merchant ORDER BY d ROWS BETWEEN 165 PRECEDING AND 1 PRECEDING)
+                 - 165 * sum(n) OVER (PARTITION BY merchant ORDER BY d ROWS BETWEEN CURRENT ROW AND 107 FOLLOWING) AS fall
+          FROM n),
+    b AS (SELECT merchant, d FROM f WHERE d - 165 >= DATE '2018-01-01' AND d + 107 <= DATE '2024-12-31' AND fall > 0
+          QUALIFY row_number() OVER (PARTITION BY merchant ORDER BY fall DESC, d) = 1)
+    SELECT merchant, panel_id, d - 165 AS good_start, d - 1 AS good_end, d AS bad_start, d + 107 AS bad_end,
+           count(*) FILTER (WHERE txn_date < d) AS txns_good, count(*) FILTER (WHERE txn_date >= d) AS txns_bad
+    FROM b JOIN t USING (merchant) WHERE txn_date BETWEEN d - 165 AND d + 107 GROUP BY ALL
+"""

@@ -18,13 +18,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import quarter_start, week_start
 from ledgerlens.functions.numeric import mean_of, safe_ratio
 from ledgerlens.functions.rules import Rule, predicate
+from ledgerlens.functions.text import merchant_key
 from ledgerlens.operators.filters import filter_merchant, institution_scope
 from ledgerlens.operators.periods import (
     BAD_PERIOD,
@@ -54,12 +57,13 @@ class Thresholds:
     max_txn_ratio: float = 0.1
     max_week_ratio: float = 0.33
 
-    def condition(self) -> Column:
-        total = F.col("txns_good") + F.col("txns_bad")
+    def condition(self, prefix: str = "") -> Column:
+        """Whether activity columns, their names after ``prefix``, pass; null on a zero divisor."""
+        txns_good, txns_bad, weeks_good, weeks_bad = (F.col(prefix + c) for c in ACTIVITY_COLUMNS[:4])
         return (
-            (total >= F.lit(self.min_txns))
-            & (safe_ratio("txns_bad", "txns_good") < F.lit(self.max_txn_ratio))
-            & (safe_ratio("weeks_bad", "weeks_good") <= F.lit(self.max_week_ratio))
+            (txns_good + txns_bad >= F.lit(self.min_txns))
+            & (safe_ratio(txns_bad, txns_good) < F.lit(self.max_txn_ratio))
+            & (safe_ratio(weeks_bad, weeks_good) <= F.lit(self.max_week_ratio))
         )
 
 
@@ -363,3 +367,122 @@ def dropoff_destinations(spending: DataFrame, thresholds: Thresholds = Threshold
             *[F.sum(c).cast("decimal(28,2)" if c.startswith("dollars") else "bigint").alias(c) for c in sums],
         )
     )
+
+
+def _totals(rows: Column, prefix: str) -> list[Column]:
+    """Transactions and active weeks of both periods from weekly counts ``rows``."""
+    parts = (("good", F.col("period_type") == GOOD_PERIOD), ("bad", F.col("period_type") == BAD_PERIOD))
+    return [
+        *[F.coalesce(F.sum(F.when(period, rows)), F.lit(0)).alias(f"{prefix}txns_{p}") for p, period in parts],
+        *[F.count_if(period & (rows > 0)).alias(f"{prefix}weeks_{p}") for p, period in parts],
+    ]
+
+
+def dropoff_causes(
+    txns: DataFrame, wide_rules: dict[str, Sequence[Rule]], good: Period, bad: Period, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Every lost heavy customer of the merchants in ``wide_rules``, with the likely cause.
+
+    The cohort is found per member and panel.  Then the same thresholds are applied to
+    the member as a whole: with all panels together (cause ``panel`` if the drop is
+    gone), and with untagged rows that a wide rule of the merchant matches (``tag``).
+    Of the others, members without any row in the bad period are ``silent``, and the
+    rest ``left``.  Keys of ``wide_rules`` are upper-cased, trimmed merchants.
+
+    Rows are counted per member, panel and week first; all three views come from those
+    counts, so the card table is read once for them and once for the silent members.
+    """
+    dated = txns.where(envelope(good, bad).contains("txn_date"))
+    upper = {"description": F.upper("description")}
+    matched = F.array_compact(
+        F.array(*[
+            F.when(reduce(or_, [F.coalesce(predicate(r), F.lit(False)) for r in rules], F.lit(False)), F.lit(merchant))
+            for merchant, rules in sorted(wide_rules.items())
+        ])
+    ) if wide_rules else F.array().cast("array<string>")
+    tag = merchant_key("primary_merchant")
+    named = F.when(tag.isin(list(wide_rules)), F.array(tag)).when(tag.isNull(), matched)
+    keys = ["merchant", "user_id", "panel_id"]
+    weekly = (
+        label_activity_rows(dated.withColumns(upper), good, bad)
+        .withColumn("tagged", F.col("primary_merchant").isNotNull())
+        .select(F.explode(named).alias("merchant"), "user_id", "panel_id", "period_type", "week_start", "tagged")
+        .groupBy(*keys, "period_type", "week_start")
+        .agg(F.count_if("tagged").alias("tagged"), F.count(F.lit(1)).alias("rows"))
+    )
+    cohort = weekly.groupBy(*keys).agg(*_totals(F.col("tagged"), "")).where(thresholds.condition())
+    members = (
+        weekly.groupBy("merchant", "user_id", "period_type", "week_start")
+        .agg(F.sum("tagged").alias("tagged"), F.sum("rows").alias("rows"))
+        .groupBy("merchant", "user_id")
+        .agg(*_totals(F.col("tagged"), "tagged_"), *_totals(F.col("rows"), "all_"))
+    )
+    active = (
+        dated.where(period_label(good, bad) == BAD_PERIOD).select("user_id").distinct().withColumn("active", F.lit(True))
+    )
+    gone = lambda prefix: F.coalesce(thresholds.condition(prefix), F.lit(False))
+    cause = (
+        F.when(~gone("tagged_"), "panel").when(~gone("all_"), "tag").when(F.col("active").isNull(), "silent").otherwise("left")
+    )
+    return (
+        cohort.join(members, ["merchant", "user_id"])
+        .join(active, "user_id", "left")
+        .select(*keys, "txns_good", "txns_bad", cause.alias("cause"))
+    )
+
+
+def steepest_falls(
+    daily: DataFrame, first: dt.date, last: dt.date, good_days: int = 165, bad_days: int = 108
+) -> DataFrame:
+    """The good and bad period around each merchant's steepest fall in transactions a day.
+
+    ``daily`` has ``rows`` per ``merchant`` and ``txn_date``.  Every day from which both
+    periods fit between ``first`` and ``last`` is tried; falls are compared as whole
+    numbers, and the earliest of equal ones wins.  Merchants that never fall are left out.
+    """
+    calendar = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("txn_date")
+    days = (
+        daily.select("merchant").distinct().select("merchant", calendar, F.lit(0).alias("rows"))
+        .unionByName(daily.select("merchant", "txn_date", "rows"))
+        .groupBy("merchant", "txn_date")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    by_day = Window.partitionBy("merchant").orderBy(F.unix_date("txn_date"))
+    before, after = (F.coalesce(F.sum("rows").over(by_day.rangeBetween(*r)), F.lit(0)) for r in ((-good_days, -1), (0, bad_days - 1)))
+    fits = F.col("txn_date").between(
+        F.lit(first + dt.timedelta(good_days)), F.lit(last - dt.timedelta(bad_days - 1))
+    )
+    fall = F.struct((before * bad_days - after * good_days).alias("fall"), (-F.unix_date("txn_date")).alias("day"))
+    start = F.date_from_unix_date(-F.col("best.day"))
+    return (
+        days.select("merchant", "txn_date", fall.alias("best"))
+        .where(fits)
+        .groupBy("merchant")
+        .agg(F.max("best").alias("best"))
+        .where("best.fall > 0")
+        .select(
+            "merchant",
+            F.date_sub(start, good_days).alias("good_start"),
+            F.date_sub(start, 1).alias("good_end"),
+            start.alias("bad_start"),
+            F.date_add(start, bad_days - 1).alias("bad_end"),
+        )
+    )
+
+
+def dropoff_periods(panel_days: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The periods of ``steepest_falls`` with the transactions of each panel in them.
+
+    ``panel_days`` has ``rows`` per ``merchant``, ``panel_id`` and ``txn_date``; it is read
+    twice, so it is best saved.
+    """
+    falls = steepest_falls(panel_days, first, last)
+    within = lambda p: F.col("txn_date").between(F.col(f"{p}_start"), F.col(f"{p}_end"))
+    counts = [F.coalesce(F.sum(F.when(within(p), F.col("rows"))), F.lit(0)).alias(f"txns_{p}") for p in ("good", "bad")]
+    bounds = ["good_start", "good_end", "bad_start", "bad_end"]
+    return (
+        panel_days.join(falls, "merchant")
+        .where(within("good") | within("bad"))
+        .groupBy("merchant", "panel_id", *bounds)
+        .agg(*counts)
+    )

@@ -105,6 +105,7 @@ CASES.update(
     {
         "tagged_txn_breaks": (reconcile.tagged_txn_breaks, reconcile.TAGGED_TXN_BREAKS_SQL),
         "dropoff_destinations": (dropoff.dropoff_destinations, dropoff.DROPOFF_DESTINATIONS_SQL),
+        "dropoff_periods": (dropoff.dropoff_periods, dropoff.DROPOFF_PERIODS_SQL),
         "same_member_growth": (growth.same_member_growth, growth.SAME_MEMBER_GROWTH_SQL),
         "merchant_month_revisions": (growth.merchant_month_revisions, growth.MERCHANT_MONTH_REVISIONS_SQL),
         "draft_rule_review": (rules.draft_rule_review, rules.DRAFT_RULE_REVIEW_SQL),
