@@ -5,6 +5,8 @@ mix is in proportion to its weight, but it may repeat its own words only so ofte
 what a full source cannot take goes to the others by weight.  The share divided by
 the source's words is its repetition rate: every document is taken floor(rate)
 times, and once more with the probability of the fraction, drawn from a hash.
+Several draws are tried for each source, and the one that comes nearest to its share is
+used, since in a small source a single long document can tip the balance.
 """
 
 from __future__ import annotations
@@ -61,6 +63,26 @@ def source_targets(
     )
 
 
+def _drawn(document: Column, draw: Column) -> Column:
+    """A number from 0 to 1 for a document's hash in a given draw."""
+    return F.shiftrightunsigned(F.xxhash64(document, draw.cast("int")), 11) / F.lit(2.0**53)
+
+
+def nearest_draws(sized: DataFrame, targets: DataFrame, draws: int) -> DataFrame:
+    """``targets`` with ``draw``, the one of so many draws that brings a source nearest to its target."""
+    fraction = F.col("rate") - F.floor("rate")
+    extra = [F.sum(F.when(_drawn(F.col("hash"), F.lit(i)) < fraction, F.col("size")).otherwise(0)) for i in range(draws)]
+    taken = (
+        sized.withColumnRenamed("_source", "_of")
+        .join(targets, F.col("_of").eqNullSafe(F.col("_source")))
+        .groupBy("_source", "source_size", "target", "rate")
+        .agg(F.array(*extra).alias("extra"))
+    )
+    wanted = F.col("source_size") * fraction
+    nearest = F.array_min(F.transform("extra", lambda x, i: F.struct(F.abs(x - wanted), i.alias("draw"))))
+    return taken.withColumn("draw", nearest["draw"]).drop("extra")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[int] = (5, 2, 1),
@@ -70,6 +92,7 @@ def mix_sources(
     text: str = "text",
     source: str = "source",
     seed: int = 0,
+    draws: int = 32,
 ) -> DataFrame:
     """Add ``copies``, how often the mix takes each document, and what it rests on.
 
@@ -79,17 +102,19 @@ def mix_sources(
     Existing columns with these names are replaced.
     """
     added = ["size", "source_size", "target", "copies"]
-    sized = docs.drop(*added).withColumn("size", word_count(text))
-    targets = settle(
-        source_targets(sized, source, "size", weights, share, most).withColumnRenamed(source, "_source"),
-        "source-targets",
+    document = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
+    sized = settle(
+        docs.select(F.col(source).alias("_source"), word_count(text).alias("size"), document.alias("hash")), "sizes"
     )
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 11) / F.lit(2.0**53)
-    copies = F.floor("rate") + (drawn < F.col("rate") - F.floor("rate")).cast("int")
+    targets = settle(source_targets(sized, "_source", "size", weights, share, most), "source-targets")
+    chosen = settle(nearest_draws(sized, targets, draws), "source-draws")
+    again = _drawn(document, F.col("draw")) < F.col("rate") - F.floor("rate")
     return (
-        sized.join(targets, F.col(source).eqNullSafe(F.col("_source")))
-        .withColumn("copies", copies.cast("int"))
-        .drop("_source", "rate")
+        docs.drop(*added)
+        .withColumn("size", word_count(text))
+        .join(chosen, F.col(source).eqNullSafe(F.col("_source")))
+        .withColumn("copies", (F.floor("rate") + again.cast("int")).cast("int"))
+        .drop("_source", "rate", "draw")
     )
 
 

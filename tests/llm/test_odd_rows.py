@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import neighbours, passages, pii, suffix_dedup
+from ledgerlens.llm import mixing, neighbours, passages, pii, suffix_dedup
 
 
 def test_very_long_numbers_are_judged_like_short_ones():
@@ -59,3 +60,10 @@ def test_large_and_missing_ids_are_kept_as_they_are(spark, cut, kept):
     got = cut(docs).collect()
     assert sorted(str(r.doc_id) for r in got) == sorted(map(str, [*keys, None]))
     assert all((r.n_removed > 0) == (r.doc_id != 7) for r in got if r[kept])
+
+
+def test_small_sources_come_near_their_target_too(spark, sf001):
+    taken = F.sum("taken") / F.first("target")
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "source")
+    mixed = mixing.mixed_documents(spark, sf001).join(docs, "doc_id").groupBy("source").agg(taken.alias("share")).collect()
+    assert len(mixed) > 10 and all(abs(r.share - 1) < 0.02 for r in mixed)
