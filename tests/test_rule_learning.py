@@ -39,6 +39,6 @@ def test_merchants_without_a_word_of_their_own(spark):
     rows = [(i, "SHOP 12", m) for i, m in enumerate(["A", "B"] * 20)] + [(99, "", "C"), (100, "X", None)]
     card = spark.createDataFrame(rows, "txn_id long, description string, primary_merchant string")
     learned = learn_tag_rules(card).collect()
-    assert sorted(r.merchant for r in learned) == ["A", "B", "C"] or sorted(r.merchant for r in learned) == ["A", "B"]
+    assert sorted(r.merchant for r in learned) == ["A", "B", "C"]
     assert all(r.predicate is None and r.matched == r.correct == 0 for r in learned)
     assert learn_tag_rules(card.limit(0)).count() == 0
