@@ -1,10 +1,9 @@
-"""Cutting passages of words that an earlier document already holds, by seed and extend.
+"""Cutting passages of words that an earlier document already holds.
 
 Seeds are winnowed anchors, short runs of words that two documents share.  Around each
-shared seed the match is extended to the left and to the right, for all documents with
-the seed at once: two documents agree as far as the digests of their words before and
-after the seed do.  Extensions that reach the full length are kept and joined to
-maximal repeats.
+shared seed, every full-length window of words is compared by its digest, for all
+documents with the seed at once.  Equal windows that follow each other join to maximal
+repeats.
 """
 
 from __future__ import annotations
@@ -41,7 +40,7 @@ def window_digests(units: np.ndarray, length: int) -> np.ndarray:
     return (sums[length:] - sums[:-length]) * powers[1][: len(units) - length + 1]
 
 
-def compare_extensions(got: Received) -> np.ndarray:
+def compare_windows(got: Received) -> np.ndarray:
     """Whether each window also starts in a document with a smaller key."""
     key, anchor = np.repeat(got.key, got.windows), np.repeat(got.anchor, got.windows)
     order = np.lexsort((key, got.content, anchor))
@@ -69,7 +68,7 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
     blanks.  Null and empty texts have no words; repeated rows share a key and leave
     each other alone.
     """
-    search = Search(_word_hashes, length, partial(window_digests, length=length), 0, compare_extensions)
+    search = Search(_word_hashes, length, partial(window_digests, length=length), 0, compare_windows)
     return mark_repeats(docs, key, text, search, _cut, "n_words long, n_removed long, kept string")
 
 
