@@ -16,12 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.repeats import Received, Search, mark_repeats
+from ledgerlens.llm.repeats import Received, Search, digests, mark_repeats
 from ledgerlens.sources import read_table
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-
 
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").split()
@@ -32,12 +29,10 @@ def _word_hashes(text: str | None) -> np.ndarray:
 
 
 def window_digests(units: np.ndarray, length: int) -> np.ndarray:
-    """Digest of each run of ``length`` units, from sums over growing runs."""
+    """Digest of each run of ``length`` units."""
     if len(units) < length:
         return np.zeros(0, np.uint64)
-    powers = [np.cumprod(np.r_[np.uint64(1), np.full(len(units), x, np.uint64)]) for x in (_BASE, _INVERSE)]
-    sums = np.r_[np.uint64(0), np.cumsum(units * powers[0][:-1], dtype=np.uint64)]
-    return (sums[length:] - sums[:-length]) * powers[1][: len(units) - length + 1]
+    return digests(units, slice(None, -length), slice(length, None))
 
 
 def compare_windows(got: Received) -> np.ndarray:

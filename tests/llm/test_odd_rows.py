@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import mixing, neighbours, passages, pii, suffix_dedup
+from ledgerlens.llm import mixing, neighbours, passages, pii, repeats, suffix_dedup
 
 
 def test_very_long_numbers_are_judged_like_short_ones():
@@ -62,6 +63,23 @@ def test_large_and_missing_ids_are_kept_as_they_are(spark, cut, kept):
     assert all((r.n_removed > 0) == (r.doc_id != 7) for r in got if r[kept])
 
 
+def test_copies_of_a_stretch_send_their_content_once(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, f"{i * 7919} {passage} {i * 104729}") for i in range(60)], "doc_id long, text string")
+
+    def compare(got):
+        ends = np.cumsum(got.windows + 49)
+        stretches = [got.content[a:b].tobytes() for a, b in zip(np.r_[0, ends], ends)]
+        assert len(set(stretches)) == len(stretches)
+        return suffix_dedup.compare_stretches(got, 50)
+
+    search = repeats.Search(suffix_dedup._bytes, 50, np.asarray, 49, compare)
+    removed = lambda texts, covered: pd.DataFrame({"n_removed": [int(x.sum()) for x in covered]})
+    got = repeats.mark_repeats(docs, "doc_id", "text", search, removed, "n_removed long").collect()
+    assert len(got) == 60
+    assert all(r.n_removed >= len(passage) if r.doc_id else r.n_removed == 0 for r in got)
+
+
 def test_small_sources_come_near_their_target_too(spark, sf001):
     taken = F.sum("taken") / F.first("target")
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "source")
