@@ -29,6 +29,12 @@ def test_rule_match_counts_equal_one_rule_at_a_time(spark, sf0001, inputs):
         assert got[r.rule_id] == (row.m, row.u), r.rule_id
 
 
+def test_rows_are_counted_before_they_are_spread_by_rule(spark, sf0001, capsys):
+    jobs.rule_match_counts(spark, sf0001).explain()
+    below = capsys.readouterr().out.split("Generate ", 1)[1]
+    assert "HashAggregate" in below
+
+
 def test_rule_conflicts_equal_pairwise_check(spark, sf0001, inputs):
     _, rules, prepared = inputs
     current = [r for r in rules if r.role == "current"]
